@@ -30,4 +30,5 @@ def first_token(c: Column | str, sep: str = ",") -> Column:
 
 def fixed_width(c: Column | str, width: int = 18) -> Column:
     """Print a whole number right-aligned in ``width`` characters; longer values are not cut."""
-    return F.format_string(f"%{width}s", _col(c).cast("string"))
+    v = _col(c)
+    return F.when(v.isNotNull(), F.format_string(f"%{width}s", v.cast("string")))
