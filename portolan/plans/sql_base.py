@@ -86,6 +86,12 @@ airports AS (
          visatype AS visa_type FROM staged
 )"""
 
+# Every landed arrival record, conformed, whatever file it came from.
+LANDED = f"""WITH landed AS (
+  SELECT {_arrival_select()}, source_file, received_at FROM arrival_records
+)
+"""
+
 STAGED_CLIMATE = f"""
 staged_temps AS (
   SELECT CASE WHEN regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(dt AS DATE) END AS dt,
