@@ -53,7 +53,7 @@ def _report(spark: SparkSession, root: str, specs: list[TableSpec]) -> DataFrame
     return store.row_counts(spark, {s.name: store.table_path(root, s.name) for s in specs})
 
 
-def build_demographics(spark: SparkSession, t: Tables, root: str) -> DataFrame:
+def build_demographics(spark: SparkSession, t: Tables, root: str, report: bool = True) -> DataFrame | None:
     """Populations and population statistics, both partitioned by state."""
     staged = t.demographics.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -61,20 +61,21 @@ def build_demographics(spark: SparkSession, t: Tables, root: str) -> DataFrame:
         _write(warehouse.dim_population_statistics(staged), root, POPULATION_STATISTICS)
     finally:
         staged.unpersist()
-    return _report(spark, root, [POPULATIONS, POPULATION_STATISTICS])
+    return _report(spark, root, [POPULATIONS, POPULATION_STATISTICS]) if report else None
 
 
-def build_temperatures(spark: SparkSession, t: Tables, root: str) -> DataFrame:
+def build_temperatures(spark: SparkSession, t: Tables, root: str, report: bool = True) -> DataFrame | None:
+    """Temperatures (distinct places and dates) and temperature statistics (every reading)."""
     staged = t.temperatures.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write(warehouse.dim_temperatures(staged), root, TEMPERATURES)
         _write(warehouse.dim_temperature_statistics(staged), root, TEMPERATURE_STATISTICS)
     finally:
         staged.unpersist()
-    return _report(spark, root, [TEMPERATURES, TEMPERATURE_STATISTICS])
+    return _report(spark, root, [TEMPERATURES, TEMPERATURE_STATISTICS]) if report else None
 
 
-def build_lookups(spark: SparkSession, t: Tables, root: str) -> DataFrame:
+def build_lookups(spark: SparkSession, t: Tables, root: str, report: bool = True) -> DataFrame | None:
     """The five code-list lookups from the newest edition; the text is parsed once."""
     entries = t.labels.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -82,36 +83,48 @@ def build_lookups(spark: SparkSession, t: Tables, root: str) -> DataFrame:
             _write(label_ops.LOOKUP_BUILDERS[name](entries), root, spec)
     finally:
         entries.unpersist()
-    return _report(spark, root, list(LOOKUP_SPECS.values()))
+    return _report(spark, root, list(LOOKUP_SPECS.values())) if report else None
 
 
-def build_arrivals(spark: SparkSession, t: Tables, root: str) -> DataFrame:
+def build_arrivals(spark: SparkSession, t: Tables, root: str, report: bool = True,
+                   persist_staged: bool = False) -> DataFrame | None:
     """Fact (partitioned by state code) and the traveller and flight dimensions.
 
-    The staged arrivals are read once and kept (spilling to disk) for the
-    three writes, instead of rescanning every landing file per table.
+    With a columnar landing each table's scan reads only its own columns
+    (10, 6 and 5 of 28), which is cheaper than keeping all staged columns;
+    ``persist_staged`` keeps the staged rows (spilling to disk) instead, for
+    row-format landings such as SAS files that would otherwise be decoded
+    three times.
     """
-    staged = t.arrivals.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = t.arrivals
+    if persist_staged:
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write(warehouse.fact_immigrations(staged), root, IMMIGRATIONS)
         _write(warehouse.dim_immigrants(staged), root, IMMIGRANTS)
         _write(warehouse.dim_airports(staged), root, AIRPORTS)
     finally:
-        staged.unpersist()
-    return _report(spark, root, [IMMIGRATIONS, IMMIGRANTS, AIRPORTS])
+        if persist_staged:
+            staged.unpersist()
+    return _report(spark, root, [IMMIGRATIONS, IMMIGRANTS, AIRPORTS]) if report else None
 
 
 def build_warehouse(spark: SparkSession, t: Tables, root: str, check: bool = True) -> DataFrame:
-    """All twelve tables, then the quality report; raises when a check fails."""
-    build_demographics(spark, t, root)
-    build_temperatures(spark, t, root)
-    build_lookups(spark, t, root)
-    build_arrivals(spark, t, root)
-    if check:
-        failed = [r for r in quality.quality_report(spark, root, WAREHOUSE_TABLES).collect() if not r.passed]
-        if failed:
-            raise quality.QualityCheckFailed(f"quality checks failed: {failed}")
-    return _report(spark, root, list(WAREHOUSE_TABLES))
+    """All twelve tables, then the quality report; raises when a check fails.
+
+    Returns ``table_name, row_count`` as stored, taken from the report's
+    non-empty check, so the tables are counted once.
+    """
+    build_demographics(spark, t, root, report=False)
+    build_temperatures(spark, t, root, report=False)
+    build_lookups(spark, t, root, report=False)
+    build_arrivals(spark, t, root, report=False)
+    results = quality.quality_report(spark, root, WAREHOUSE_TABLES).collect()
+    failed = [r for r in results if not r.passed]
+    if check and failed:
+        raise quality.QualityCheckFailed(f"quality checks failed: {failed}")
+    counts = [(r.table_name, r.observed) for r in results if r.check_name == "non_empty"]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 # period refresh ------------------------------------------------------------

@@ -57,6 +57,18 @@ def read_label_texts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text files as ordered lines: ``file, line_no, line`` (1-based; CRLF or LF line ends).
+
+    Each file is read whole by one task and split there, so line numbers are
+    exact however large the folder; files are read in parallel.
+    """
+    whole = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), "value")
+    return whole.select("file", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line")).select(
+        "file", (F.col("pos") + 1).alias("line_no"), "line")
+
+
 SAS_SCHEMA = ddl(RAW_ARRIVAL_COLUMNS + [("source_file", "string"), ("received_at", "timestamp")])
 
 
