@@ -28,49 +28,63 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     """Record ids on two or more raw rows: rows, landing files, and distinct versions.
 
     A version is a distinct row once ``source_file`` and ``received_at`` are
-    set aside (NULL equals NULL, NaN equals NaN, as in Spark grouping).
+    set aside (NULL equals NULL, NaN equals NaN, as in Spark grouping).  Ids
+    are counted first on the id column alone; only rows of repeated ids then
+    take part in the wide distinct-row aggregate, so its shuffle carries the
+    duplicates rather than the whole landing.
     """
     payload = [c for c in records.columns if c not in ("source_file", "received_at", "cicid")]
+    keyed = records.withColumn("cicid", double_to_int("cicid")).where(F.col("cicid").isNotNull())
+    repeated = keyed.groupBy("cicid").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    candidates = keyed.join(repeated.select("cicid"), "cicid", "left_semi")
     return (
-        records.withColumn("cicid", double_to_int("cicid"))
-        .where(F.col("cicid").isNotNull())
-        .groupBy("cicid")
+        candidates.groupBy("cicid")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("source_file").alias("files"),
             F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in payload])).alias("versions"),
         )
-        .where(F.col("rows") >= 2)
     )
 
 
+CODE_CHECKS = [
+    ("state", "i94addr"), ("port", "i94port"), ("mode", "i94mode"), ("visa", "i94visa"),
+    ("citizenship", "i94cit"), ("residence", "i94res"),
+]
+
+
 def orphan_codes(staged: DataFrame, states: DataFrame, ports: DataFrame, modes: DataFrame,
                  visas: DataFrame, countries: DataFrame) -> DataFrame:
     """Codes used by arrival rows that have no entry in the matching lookup, with row counts.
 
-    Rows are counted per code before the anti-join, so the lookups (fixed
-    size, broadcast) meet one row per code.
+    One scan: each row yields its six (code type, code) pairs, which are
+    counted with a partial aggregate; the counted codes then meet the listed
+    codes of all lookups (a set fixed by the code list, broadcast) in one
+    anti-join.  Codes compare as text exactly; integer codes print without
+    decimals on both sides.
     """
-    checks = [
-        ("state", "i94addr", states, "state_code"),
-        ("port", "i94port", ports, "port_code"),
-        ("mode", "i94mode", modes, "mode_code"),
-        ("visa", "i94visa", visas, "visa_code"),
-        ("citizenship", "i94cit", countries, "code"),
-        ("residence", "i94res", countries, "code"),
+    pairs = F.array(*[
+        F.struct(F.lit(kind).alias("code_type"), F.col(col).cast("string").alias("code"))
+        for kind, col in CODE_CHECKS
+    ])
+    counts = (
+        staged.select(F.inline(pairs))
+        .where(F.col("code").isNotNull())
+        .groupBy("code_type", "code")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    listed = [
+        states.select(F.lit("state").alias("code_type"), F.col("state_code").alias("code")),
+        ports.select(F.lit("port").alias("code_type"), F.col("port_code").alias("code")),
+        modes.select(F.lit("mode").alias("code_type"), F.col("mode_code").cast("string").alias("code")),
+        visas.select(F.lit("visa").alias("code_type"), F.col("visa_code").cast("string").alias("code")),
+        countries.select(F.lit("citizenship").alias("code_type"), F.col("code").cast("string").alias("code")),
+        countries.select(F.lit("residence").alias("code_type"), F.col("code").cast("string").alias("code")),
     ]
-    parts = []
-    for code_type, column, lookup, key in checks:
-        counts = staged.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
-            F.count(F.lit(1)).alias("rows"))
-        keys = lookup.select(F.col(key).alias("value"))
-        missing = counts.join(F.broadcast(keys), "value", "left_anti")
-        parts.append(missing.select(F.lit(code_type).alias("code_type"),
-                                    F.col("value").cast("string").alias("code"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    known = listed[0]
+    for part in listed[1:]:
+        known = known.unionByName(part)
+    return counts.join(F.broadcast(known.where(F.col("code").isNotNull())), ["code_type", "code"], "left_anti")
 
 
 def quarantine_reason(df: DataFrame):
