@@ -100,3 +100,28 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
         (F.col("d") + F.col("has_null").cast("bigint")).alias("distinct_values"),
         F.coalesce("has_null", F.lit(False)).alias("has_null"),
     )
+
+
+_CASTS = {"int": "int", "bigint": "bigint", "double": "double", "date": "date", "string": "string"}
+
+
+def cast_to_inferred(df: DataFrame, table_name: str = "table") -> DataFrame:
+    """Cast every text column to the type ``infer_text_types`` finds for it.
+
+    Inference is one aggregate job; its result is one row per column, so
+    only those few rows reach the driver.  Values that fit the inferred type
+    cast exactly (every value passed the type's test); empty text becomes
+    NULL.
+    """
+    types = {r.column_name: r.inferred_type for r in infer_text_types(df, table_name).collect()}
+    cols = []
+    for name in df.columns:
+        v = F.when(F.col(f"`{name}`") != "", F.col(f"`{name}`"))
+        kind = types[name]
+        if kind == "date":
+            cols.append(F.try_to_date(v, "yyyy-MM-dd").alias(name))
+        elif kind == "string":
+            cols.append(F.col(f"`{name}`").alias(name))
+        else:
+            cols.append(v.try_cast(_CASTS[kind]).alias(name))
+    return df.select(*cols)

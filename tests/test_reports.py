@@ -107,3 +107,12 @@ def test_strict_cast_equals_lenient_on_valid_rows(spark, odd):
     from collections import Counter
     assert Counter(staging.strict_demographics(ok).collect()) == Counter(staging.stage_demographics(ok).collect())
     assert lenient.count() == raw.count()
+
+
+def test_cast_to_inferred_types(spark):
+    from portolan.operators.profile import cast_to_inferred
+    df = spark.createDataFrame([("1", "2.5", "2016-01-01", "x"), ("", "3", None, "y")],
+                               "a string, b string, c string, d string")
+    out = cast_to_inferred(df)
+    assert out.dtypes == [("a", "int"), ("b", "double"), ("c", "date"), ("d", "string")]
+    assert [tuple(r) for r in out.collect()][1][:2] == (None, 3.0)
