@@ -63,10 +63,6 @@ DEMOGRAPHIC_INT_COLUMNS = [
 ]
 DEMOGRAPHIC_DOUBLE_COLUMNS = ["median_age", "average_household_size"]
 
-TEMPERATURE_COLUMNS = [
-    "dt", "AverageTemperature", "AverageTemperatureUncertainty", "City", "Country", "Latitude", "Longitude",
-]
-
 
 def ddl(columns: list[tuple[str, str]]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns)
@@ -163,4 +159,3 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     IMMIGRATIONS, IMMIGRANTS, AIRPORTS, POPULATIONS, POPULATION_STATISTICS, TEMPERATURES,
     TEMPERATURE_STATISTICS, COUNTRIES, STATES, PORTS, VISAS, MODES,
 )
-TABLES_BY_NAME = {spec.name: spec for spec in WAREHOUSE_TABLES}

@@ -161,9 +161,6 @@ def refresh_period(spark: SparkSession, staged: DataFrame, path: str, year: int,
 
 # incremental file ingestion -----------------------------------------------
 
-LOG_SCHEMA = "path string, rows_read bigint, modified_at timestamp"
-
-
 def pending_files(spark: SparkSession, listing: DataFrame, log_path: str) -> list[tuple[str, object]]:
     """Data files not yet in the log, in (modified_at, path) order.
 

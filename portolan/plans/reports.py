@@ -21,7 +21,6 @@ from portolan.sources.landing import Landing, conform_raw_arrivals, file_manifes
 from portolan.session import new_work_dir
 
 KEY_COLUMNS = ["i94mon", "i94port", "i94addr", "i94cit", "i94res", "i94visa", "visatype"]
-QUARANTINE_RULES = ["no_record_id", "no_arrival_date", "bad_month", "departure_before_arrival", "bad_age"]
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
@@ -209,16 +208,15 @@ def orphan_codes_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid staged rows and quarantined rows to two tables; return the quarantine."""
     t = Tables.from_folder(spark, folder)
-    marked = t.arrivals_with_landing.withColumn("reason", quarantine_reason(t.arrivals_with_landing))
-    # Both tables come from one staging pass; the marked rows spill to disk if needed.
-    marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+    # Both tables come from one staging pass; the staged rows spill to disk if needed.
+    staged = t.arrivals_with_landing.persist(StorageLevel.MEMORY_AND_DISK)
     root = new_work_dir(spark, "quarantine")
     try:
-        store.write_table(marked.where(F.col("reason").isNull()).drop("reason"),
-                          store.table_path(root, "arrivals_valid"))
-        store.write_table(marked.where(F.col("reason").isNotNull()), store.table_path(root, "arrivals_quarantine"))
+        valid, quarantined = split_invalid(staged)
+        store.write_table(valid, store.table_path(root, "arrivals_valid"))
+        store.write_table(quarantined, store.table_path(root, "arrivals_quarantine"))
     finally:
-        marked.unpersist()
+        staged.unpersist()
     stored = store.read_table(spark, store.table_path(root, "arrivals_quarantine"))
     return stored.select("cicid", "source_file", "reason")
 

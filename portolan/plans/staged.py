@@ -103,7 +103,7 @@ def format_fixed_width_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # reference SQL (DuckDB) ---------------------------------------------------
 # Tables with a surrogate key are compared without the key, which is unique
-# but not fixed; the tests drop it from the Spark side.
+# but not fixed.
 
 SCAN_FILE_MANIFEST_SQL = ALL_CTES + "SELECT path, size_bytes FROM manifest"
 STAGE_ARRIVALS_SQL = ALL_CTES + "SELECT * FROM staged"
@@ -146,17 +146,3 @@ SELECT cic_id, CASE WHEN admin_number IS NOT NULL THEN lpad(CAST(admin_number AS
        CAST(greatest(18, length(CAST(admin_number AS VARCHAR))) AS INTEGER), ' ') END AS admin_number_text
 FROM airports
 """
-
-KEY_COLUMNS = {
-    "fact_immigrations": "immigration_id",
-    "dim_immigrants": "immigrants_id",
-    "dim_airports": "airports_id",
-    "dim_populations": "population_id",
-    "dim_population_statistics": "pop_statistics_id",
-}
-
-
-def drop_key(df: DataFrame, key: str) -> DataFrame:
-    """The frame without its surrogate key, for comparing business columns."""
-    return df.drop(key)
-

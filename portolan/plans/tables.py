@@ -109,20 +109,3 @@ class Tables:
     def readings(self) -> DataFrame:
         """Temperature statistics: every reading, repeats and NULL measures kept."""
         return warehouse.dim_temperature_statistics(self.temperatures)
-
-    def table(self, name: str) -> DataFrame:
-        """A warehouse table by its stored name."""
-        return {
-            "immigrations": lambda: self.fact,
-            "immigrants": lambda: self.immigrants,
-            "airports": lambda: self.airports,
-            "populations": lambda: self.populations,
-            "population_statistics": lambda: self.population_statistics,
-            "temperatures": lambda: self.temperature_places,
-            "temperature_statistics": lambda: self.readings,
-            "countries": lambda: self.countries,
-            "states": lambda: self.states,
-            "ports": lambda: self.ports,
-            "visas": lambda: self.visas,
-            "modes": lambda: self.modes,
-        }[name]()

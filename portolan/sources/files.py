@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from portolan.model import RAW_ARRIVAL_COLUMNS, ddl
 
-LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
-
-
 def list_landing_files(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """``path, size_bytes, modified_at`` of every file below ``root``, at any depth.
 

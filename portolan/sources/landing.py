@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.model import ARRIVAL_COLUMNS, DRIFT_COLUMNS, LANDING_COLUMNS, RAW_ARRIVAL_COLUMNS
+from portolan.model import DRIFT_COLUMNS, LANDING_COLUMNS, RAW_ARRIVAL_COLUMNS
 
 # Suffix of an arrival data file; partial uploads (.sas7bdat.tmp), notes and
 # markers never match it.
@@ -94,5 +94,3 @@ def conform_raw_arrivals(records: DataFrame) -> DataFrame:
     ]
     return records.select(*cols)
 
-
-ARRIVAL_NAMES = [name for name, _ in ARRIVAL_COLUMNS]

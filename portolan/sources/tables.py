@@ -81,18 +81,6 @@ def read_table_or_none(spark: SparkSession, path: str, spec: TableSpec | None =
         return None
 
 
-def stored_row_count(spark: SparkSession, path: str) -> int:
-    """Rows a stored table holds; 0 for a missing path or an empty table."""
-    df = read_table_or_none(spark, path)
-    if df is None:
-        return 0
-    return df.count()
-
-
-def empty_frame(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    return spark.createDataFrame([], spec.schema)
-
-
 def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """``table_name, row_count`` for stored tables, in one job over all of them.
 
