@@ -271,8 +271,38 @@ def arrivals_vs_origin_temperature(fact: DataFrame, immigrants: DataFrame, count
     return out.select("citizen_country", "month", "country", "arrivals", "mean_temp")
 
 
+def port_to_state_flows(fact: DataFrame, ports: DataFrame, states: DataFrame) -> DataFrame:
+    """Where travellers go from each port of entry: distinct travellers per (port, destination state),
+    with the port's city, the state's name and the flow's share of the port's travellers.
+
+    Travellers are counted per (port, state) with a partial aggregate on
+    (port, state, id); the share divides by the port's distinct travellers,
+    counted the same way, so a traveller who entered one port towards two
+    states counts once for the port.
+    """
+    known = fact.where(F.col("port_code").isNotNull() & F.col("state_code").isNotNull())
+    flows = known.groupBy("port_code", "state_code").agg(F.count_distinct("cic_id").alias("travellers"))
+    per_port = known.groupBy("port_code").agg(F.count_distinct("cic_id").alias("port_travellers"))
+    p = ports.select(F.col("port_code").alias("_p"), "port_city")
+    s = states.select(F.col("state_code").alias("_s"), F.col("state").alias("state_name"))
+    out = flows.join(per_port, "port_code")
+    out = lookup_join(out, p, "port_code", "_p")
+    out = lookup_join(out, s, "state_code", "_s")
+    return out.select("port_code", "port_city", "state_code", "state_name", "travellers",
+                      (F.col("travellers") / F.col("port_travellers")).alias("share"))
+
+
 # reference SQL (DuckDB) ---------------------------------------------------
 
+PORT_TO_STATE_FLOWS_SQL = ALL_CTES + """
+, k AS (SELECT * FROM fact WHERE port_code IS NOT NULL AND state_code IS NOT NULL),
+f AS (SELECT port_code, state_code, count(DISTINCT cic_id) AS travellers FROM k GROUP BY ALL),
+t AS (SELECT port_code, count(DISTINCT cic_id) AS n FROM k GROUP BY ALL)
+SELECT f.port_code, p.port_city, f.state_code, s.state AS state_name, f.travellers, f.travellers / t.n AS share
+FROM f JOIN t USING (port_code) LEFT JOIN ports p ON f.port_code = p.port_code
+LEFT JOIN states s ON f.state_code = s.state_code
+"""
+
 ARRIVALS_BY_COUNTRY_VISA_SQL = ALL_CTES + """
 SELECT c0.i94cit AS citizen_country, c.country, c0.i94visa AS visa_code, c0.records
 FROM (SELECT i94cit, i94visa, count(*) AS records FROM current GROUP BY ALL) c0
@@ -472,6 +502,11 @@ def arrivals_per_capita_by_state_job(spark: SparkSession, folder: str) -> DataFr
     return arrivals_per_capita_by_state(t.fact, t.demographics, t.states)
 
 
+def port_to_state_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.from_folder(spark, folder)
+    return port_to_state_flows(t.fact, t.ports, t.states)
+
+
 def arrivals_vs_origin_temperature_job(spark: SparkSession, folder: str) -> DataFrame:
     from portolan.plans.climate import country_monthly_normals
 

@@ -22,6 +22,7 @@ CASES = [
     (A.top_ports_by_month_job, A.TOP_PORTS_BY_MONTH_SQL),
     (A.arrivals_per_capita_by_state_job, A.ARRIVALS_PER_CAPITA_BY_STATE_SQL),
     (A.arrivals_vs_origin_temperature_job, A.ARRIVALS_VS_ORIGIN_TEMPERATURE_SQL),
+    (A.port_to_state_flows_job, A.PORT_TO_STATE_FLOWS_SQL),
 ]
 
 
