@@ -12,6 +12,8 @@ into a current-records table, and keeping a dated history of code lists.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,13 @@ def _write(df: DataFrame, root: str, spec: TableSpec) -> str:
     return path
 
 
+def _write_all(tables: list[tuple[DataFrame, TableSpec]], root: str) -> None:
+    """Write independent tables with their jobs submitted together."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(_write, df, root, spec) for df, spec in tables]:
+            done.result()
+
+
 def _report(spark: SparkSession, root: str, specs: list[TableSpec]) -> DataFrame:
     return store.row_counts(spark, {s.name: store.table_path(root, s.name) for s in specs})
 
@@ -57,8 +66,8 @@ def build_demographics(spark: SparkSession, t: Tables, root: str, report: bool =
     """Populations and population statistics, both partitioned by state."""
     staged = t.demographics.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write(warehouse.dim_populations(staged), root, POPULATIONS)
-        _write(warehouse.dim_population_statistics(staged), root, POPULATION_STATISTICS)
+        _write_all([(warehouse.dim_populations(staged), POPULATIONS),
+                    (warehouse.dim_population_statistics(staged), POPULATION_STATISTICS)], root)
     finally:
         staged.unpersist()
     return _report(spark, root, [POPULATIONS, POPULATION_STATISTICS]) if report else None
@@ -68,8 +77,8 @@ def build_temperatures(spark: SparkSession, t: Tables, root: str, report: bool =
     """Temperatures (distinct places and dates) and temperature statistics (every reading)."""
     staged = t.temperatures.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write(warehouse.dim_temperatures(staged), root, TEMPERATURES)
-        _write(warehouse.dim_temperature_statistics(staged), root, TEMPERATURE_STATISTICS)
+        _write_all([(warehouse.dim_temperatures(staged), TEMPERATURES),
+                    (warehouse.dim_temperature_statistics(staged), TEMPERATURE_STATISTICS)], root)
     finally:
         staged.unpersist()
     return _report(spark, root, [TEMPERATURES, TEMPERATURE_STATISTICS]) if report else None
@@ -79,8 +88,7 @@ def build_lookups(spark: SparkSession, t: Tables, root: str, report: bool = True
     """The five code-list lookups from the newest edition; the text is parsed once."""
     entries = t.labels.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, spec in LOOKUP_SPECS.items():
-            _write(label_ops.LOOKUP_BUILDERS[name](entries), root, spec)
+        _write_all([(label_ops.LOOKUP_BUILDERS[name](entries), spec) for name, spec in LOOKUP_SPECS.items()], root)
     finally:
         entries.unpersist()
     return _report(spark, root, list(LOOKUP_SPECS.values())) if report else None
@@ -100,9 +108,9 @@ def build_arrivals(spark: SparkSession, t: Tables, root: str, report: bool = Tru
     if persist_staged:
         staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write(warehouse.fact_immigrations(staged), root, IMMIGRATIONS)
-        _write(warehouse.dim_immigrants(staged), root, IMMIGRANTS)
-        _write(warehouse.dim_airports(staged), root, AIRPORTS)
+        _write_all([(warehouse.fact_immigrations(staged), IMMIGRATIONS),
+                    (warehouse.dim_immigrants(staged), IMMIGRANTS),
+                    (warehouse.dim_airports(staged), AIRPORTS)], root)
     finally:
         if persist_staged:
             staged.unpersist()
@@ -115,10 +123,12 @@ def build_warehouse(spark: SparkSession, t: Tables, root: str, check: bool = Tru
     Returns ``table_name, row_count`` as stored, taken from the report's
     non-empty check, so the tables are counted once.
     """
-    build_demographics(spark, t, root, report=False)
-    build_temperatures(spark, t, root, report=False)
-    build_lookups(spark, t, root, report=False)
-    build_arrivals(spark, t, root, report=False)
+    # The four pipelines read disjoint inputs and write disjoint tables, so their
+    # jobs are submitted together and share the executors.
+    pipelines = [build_demographics, build_temperatures, build_lookups, build_arrivals]
+    with ThreadPoolExecutor(max_workers=len(pipelines)) as pool:
+        for done in [pool.submit(step, spark, t, root, False) for step in pipelines]:
+            done.result()
     results = quality.quality_report(spark, root, WAREHOUSE_TABLES).collect()
     failed = [r for r in results if not r.passed]
     if check and failed:
