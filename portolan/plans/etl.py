@@ -40,7 +40,7 @@ from portolan.operators import quality, staging, warehouse
 from portolan.plans.tables import Tables
 from portolan.session import new_work_dir
 from portolan.sources import tables as store
-from portolan.sources.landing import Landing, records_of_files
+from portolan.sources.landing import Landing, is_data_file, records_of_files
 
 LOOKUP_SPECS = {"countries": COUNTRIES, "states": STATES, "ports": PORTS, "visas": VISAS, "modes": MODES}
 
@@ -176,7 +176,7 @@ def pending_files(spark: SparkSession, listing: DataFrame, log_path: str) -> lis
 
     Only file names and times come to the driver; row data never does.
     """
-    manifest = listing.where(F.col("path").endswith(".sas7bdat")).select("path", "modified_at")
+    manifest = listing.where(is_data_file(F.col("path"))).select("path", "modified_at")
     log = store.read_table_or_none(spark, log_path)
     if log is not None:
         manifest = manifest.join(log.select("path"), "path", "left_anti")
