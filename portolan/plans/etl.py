@@ -37,6 +37,7 @@ from portolan.model import (
 from portolan.operators import current as current_ops
 from portolan.operators import labels as label_ops
 from portolan.operators import quality, staging, warehouse
+from portolan.plans.sql_base import LABELS, with_ctes
 from portolan.plans.tables import Tables
 from portolan.session import new_work_dir
 from portolan.sources import tables as store
@@ -258,6 +259,26 @@ def merge_history_editions(spark: SparkSession, label_files: DataFrame, path: st
     store.write_table(store.materialize(history), path)
 
 
+# reference SQL (DuckDB) ---------------------------------------------------
+
+LOOKUP_HISTORY_SQL = with_ctes(LABELS) + """
+, editions AS (
+  SELECT modified_at, dense_rank() OVER (ORDER BY modified_at) AS ed FROM (SELECT DISTINCT modified_at FROM label_files)
+),
+e AS (SELECT a.format, a.code, a.label, a.modified_at, x.ed FROM all_labels a JOIN editions x USING (modified_at)),
+s AS (
+  SELECT *, CASE WHEN lag(ed) OVER w IS NULL OR lag(ed) OVER w <> ed - 1
+                      OR lag(label) OVER w IS DISTINCT FROM label THEN 1 ELSE 0 END AS starts
+  FROM e WINDOW w AS (PARTITION BY format, code ORDER BY ed)
+),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY format, code ORDER BY ed ROWS UNBOUNDED PRECEDING) AS version FROM s),
+g AS (SELECT format, code, version, any_value(label) AS label, min(modified_at) AS valid_from, max(ed) + 1 AS next_ed
+      FROM v GROUP BY ALL)
+SELECT g.format, g.code, g.label, g.valid_from, x.modified_at AS valid_to
+FROM g LEFT JOIN editions x ON x.ed = g.next_ed
+"""
+
+
 # jobs ----------------------------------------------------------------------
 
 def _build(spark: SparkSession, folder: str, name: str):

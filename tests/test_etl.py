@@ -185,3 +185,21 @@ def test_history_unchanged_edition_changes_nothing(spark, odd):
     base = Counter(tuple(r) for r in label_ops.label_history(files).collect())
     more = Counter(tuple(r) for r in label_ops.label_history(files.unionByName(repeat)).collect())
     assert base == more
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_lookup_history_matches_reference_sql(spark, request, which):
+    from tests.oracle import assert_same
+    folder = request.getfixturevalue(which)
+    assert_same(etl.lookup_history_job(spark, folder), folder, etl.LOOKUP_HISTORY_SQL)
+
+
+def test_profile_schema_lists_stored_columns(spark, built):
+    root, _ = built
+    assert all(ok for *_, ok in quality.schema_rows(spark, root, WAREHOUSE_TABLES))
+    for spec in WAREHOUSE_TABLES:
+        stored = spark.read.parquet(store.table_path(root, spec.name))
+        assert [(f.name, f.dataType.simpleString()) for f in stored.schema.fields] == \
+            quality.stored_schema(spark, root, spec)
+        if spec.partition_by:
+            assert stored.columns[-1] == spec.partition_by[0]

@@ -116,3 +116,43 @@ def test_cast_to_inferred_types(spark):
     out = cast_to_inferred(df)
     assert out.dtypes == [("a", "int"), ("b", "double"), ("c", "date"), ("d", "string")]
     assert [tuple(r) for r in out.collect()][1][:2] == (None, 3.0)
+
+
+def _python_type(values):
+    import datetime
+    import re
+    present = [v for v in values if v is not None and v != ""]
+    if not present:
+        return "string", 0
+    def is_int(v, lo, hi):
+        return re.fullmatch(r"[+-]?[0-9]+", v) is not None and lo <= int(v) <= hi
+    def is_date(v):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+            return False
+        try:
+            datetime.date.fromisoformat(v)
+            return True
+        except ValueError:
+            return False
+    if all(is_int(v, -2**31, 2**31 - 1) for v in present):
+        kind = "int"
+    elif all(is_int(v, -2**63, 2**63 - 1) for v in present):
+        kind = "bigint"
+    elif all(re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", v) for v in present):
+        kind = "double"
+    elif all(is_date(v) for v in present):
+        kind = "date"
+    else:
+        kind = "string"
+    return kind, len(present)
+
+
+def test_infer_column_types_by_brute_force(spark, odd):
+    landing = Landing.from_folder(spark, odd)
+    got = {(r.table_name, r.column_name): (r.inferred_type, r.non_null)
+           for r in R.infer_column_types_job(spark, odd).collect()}
+    for name, df in [("city_demographics", landing.city_demographics),
+                     ("city_temperatures", landing.city_temperatures)]:
+        rows = df.collect()
+        for i, col in enumerate(df.columns):
+            assert got[(name, col)] == _python_type([r[i] for r in rows]), (name, col)
