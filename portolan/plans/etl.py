@@ -238,10 +238,12 @@ def upsert_records(spark: SparkSession, path: str, incoming: DataFrame) -> None:
 
 # code-list history -----------------------------------------------------------
 
-def merge_history_editions(spark: SparkSession, label_files: DataFrame, path: str) -> None:
+def merge_history_editions(spark: SparkSession, label_files: DataFrame, path: str,
+                           lineage_every: int = 8) -> None:
     """Fold every edition newer than the stored history into it, oldest first.
 
-    Only edition times come to the driver; each merge runs as a Spark job and
+    Only edition paths and times come to the driver; the merges are planned
+    as Spark joins, their lineage cut every ``lineage_every`` editions, and
     the result replaces the stored history.
     """
     stored = store.read_table_or_none(spark, path)
@@ -252,10 +254,13 @@ def merge_history_editions(spark: SparkSession, label_files: DataFrame, path: st
     if newest is not None:
         editions = editions.where(F.col("modified_at") > F.lit(newest))
     history = stored if stored is not None else spark.createDataFrame([], label_ops.HISTORY_SCHEMA)
-    for (edition_path, edition_time) in [(r.path, r.modified_at) for r in editions.orderBy("modified_at").collect()]:
+    pending = [(r.path, r.modified_at) for r in editions.orderBy("modified_at").collect()]
+    for n, (edition_path, edition_time) in enumerate(pending, start=1):
         one = label_files.where(F.col("path") == edition_path)
         entries = label_ops.extract_labels(one).select("format", "code", "label")
-        history = store.materialize(label_ops.merge_edition(history, entries, edition_time))
+        history = label_ops.merge_edition(history, entries, edition_time)
+        if n % lineage_every == 0:
+            history = store.materialize(history)
     store.write_table(store.materialize(history), path)
 
 
