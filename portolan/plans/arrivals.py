@@ -14,6 +14,7 @@ from portolan.functions.casts import sas_date, text_to_date_mdy
 from portolan.operators.relational import lookup_join, rank_within
 from portolan.plans.sql_base import ALL_CTES
 from portolan.plans.tables import Tables
+from portolan.sources.tables import materialize
 
 AGE_BANDS = [(0, 17, "0-17"), (18, 29, "18-29"), (30, 44, "30-44"), (45, 64, "45-64"), (65, 120, "65-120")]
 
@@ -168,7 +169,9 @@ def approx_distinct_travellers_by_port(current: DataFrame, rsd: float = 0.01, ex
     estimated below ``exact_below`` are recounted exactly; that second pass
     shuffles at most ``exact_below`` values per such port.
     """
-    rows = current.where(F.col("i94port").isNotNull()).select(F.col("i94port").alias("port_code"), "admnum")
+    # The narrow (port, admission) pairs are stored once and read by both passes.
+    rows = materialize(
+        current.where(F.col("i94port").isNotNull()).select(F.col("i94port").alias("port_code"), "admnum"))
     sketched = rows.groupBy("port_code").agg(F.approx_count_distinct("admnum", rsd).alias("estimate"))
     small = sketched.where(F.col("estimate") < exact_below).select("port_code")
     exact = (
@@ -281,8 +284,14 @@ def port_to_state_flows(fact: DataFrame, ports: DataFrame, states: DataFrame) ->
     states counts once for the port.
     """
     known = fact.where(F.col("port_code").isNotNull() & F.col("state_code").isNotNull())
-    flows = known.groupBy("port_code", "state_code").agg(F.count_distinct("cic_id").alias("travellers"))
-    per_port = known.groupBy("port_code").agg(F.count_distinct("cic_id").alias("port_travellers"))
+    # One rollup computes both levels from a single pass over the fact.
+    levels = (
+        known.rollup("port_code", "state_code")
+        .agg(F.count_distinct("cic_id").alias("n"), F.grouping_id().alias("_level"))
+        .where(F.col("port_code").isNotNull())
+    )
+    flows = levels.where(F.col("_level") == 0).select("port_code", "state_code", F.col("n").alias("travellers"))
+    per_port = levels.where(F.col("_level") == 1).select("port_code", F.col("n").alias("port_travellers"))
     p = ports.select(F.col("port_code").alias("_p"), "port_city")
     s = states.select(F.col("state_code").alias("_s"), F.col("state").alias("state_name"))
     out = flows.join(per_port, "port_code")
