@@ -73,10 +73,9 @@ def _sas_source():
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
     class _FilePartition(InputPartition):
-        def __init__(self, path: str, modified_at: float | None):
+        def __init__(self, path: str):
             super().__init__(path)
             self.path = path
-            self.modified_at = modified_at
 
     class SasReader(DataSourceReader):
         def __init__(self, options):
@@ -84,7 +83,7 @@ def _sas_source():
             self.chunk = int(options.get("chunk_rows", "100000"))
 
         def partitions(self):
-            return [_FilePartition(p, None) for p in self.paths]
+            return [_FilePartition(p) for p in self.paths]
 
         def read(self, partition):
             # Runs in a Python worker on an executor: one task decodes one file in chunks.

@@ -71,3 +71,28 @@ def test_drifting_columns_conform_by_name(spark):
     union = conform_raw_arrivals(plain).unionByName(conform_raw_arrivals(wide))
     assert union.count() == 2
     assert union.where(F.col("cicid") == 1.0).count() == 2
+
+
+def test_sas_reader_converts_decoded_chunks(monkeypatch, tmp_path):
+    import pandas as pd
+    import pyarrow as pa
+
+    from portolan.model import RAW_ARRIVAL_COLUMNS
+
+    # Made-up decoded chunks standing in for pandas' SAS7BDAT decoder: upper-case names,
+    # a blank string, a NaN, and a file without the drift columns.
+    chunk = pd.DataFrame({"CICID": [1.0, 2.0], "I94PORT": ["P01", "  "], "ARRDATE": [20545.0, float("nan")],
+                          "GENDER": ["F", None]})
+    monkeypatch.setattr(pd, "read_sas", lambda *a, **k: iter([chunk]))
+    target = tmp_path / "a.sas7bdat"
+    target.write_bytes(b"")
+    source = files._sas_source()
+    reader = source(options={"paths": str(target)}).reader(None)
+    (part,) = reader.partitions()
+    (batch,) = list(reader.read(part))
+    assert isinstance(batch, pa.RecordBatch)
+    assert batch.schema.names == [n for n, _ in RAW_ARRIVAL_COLUMNS] + ["source_file", "received_at"]
+    rows = batch.to_pylist()
+    assert rows[0]["cicid"] == 1.0 and rows[0]["i94port"] == "P01" and rows[0]["gender"] == "F"
+    assert rows[1]["i94port"] is None and rows[1]["arrdate"] is None and rows[1]["gender"] is None
+    assert rows[0]["validres"] is None and rows[0]["source_file"] == str(target)
