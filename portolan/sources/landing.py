@@ -15,7 +15,7 @@ files, so every job runs unchanged on either kind of landing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,28 +27,64 @@ from portolan.model import DRIFT_COLUMNS, LANDING_COLUMNS, RAW_ARRIVAL_COLUMNS
 DATA_FILE_SUFFIX = ".sas7bdat"
 
 
-@dataclass(frozen=True)
+LANDING_TABLES = ("arrival_records", "arrival_files", "city_demographics", "city_temperatures", "label_files")
+
+
 class Landing:
-    """Handles to the five raw input tables; all lazily read."""
+    """Handles to the five raw input tables, opened only when a job first uses them.
+
+    ``from_folder`` reads ``<folder>/<name>.parquet``; ``from_frames`` takes
+    frames built by other readers (for example those of
+    ``portolan.sources.files``).  A job that needs only some inputs never
+    touches the others, so they may be absent.
+    """
 
-    arrival_records: DataFrame
-    arrival_files: DataFrame
-    city_demographics: DataFrame
-    city_temperatures: DataFrame
-    label_files: DataFrame
+    def __init__(self, loaders: dict[str, Callable[[], DataFrame]]):
+        unknown = set(loaders) - set(LANDING_TABLES)
+        if unknown:
+            raise ValueError(f"unknown landing tables: {sorted(unknown)}")
+        self._loaders = loaders
+        self._frames: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
-        def table(name: str) -> DataFrame:
-            return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-        return cls(
-            arrival_records=table("arrival_records"),
-            arrival_files=table("arrival_files"),
-            city_demographics=table("city_demographics"),
-            city_temperatures=table("city_temperatures"),
-            label_files=table("label_files"),
-        )
+        root = folder.rstrip("/")
+
+        def loader(name: str) -> Callable[[], DataFrame]:
+            return lambda: spark.read.parquet(f"{root}/{name}.parquet")
+
+        return cls({name: loader(name) for name in LANDING_TABLES})
+
+    @classmethod
+    def from_frames(cls, **frames: DataFrame) -> "Landing":
+        return cls({name: (lambda df=df: df) for name, df in frames.items()})
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if name not in self._loaders:
+                raise ValueError(f"this landing has no {name} table")
+            self._frames[name] = self._loaders[name]()
+        return self._frames[name]
+
+    @property
+    def arrival_records(self) -> DataFrame:
+        return self._get("arrival_records")
+
+    @property
+    def arrival_files(self) -> DataFrame:
+        return self._get("arrival_files")
+
+    @property
+    def city_demographics(self) -> DataFrame:
+        return self._get("city_demographics")
+
+    @property
+    def city_temperatures(self) -> DataFrame:
+        return self._get("city_temperatures")
+
+    @property
+    def label_files(self) -> DataFrame:
+        return self._get("label_files")
 
 
 def is_data_file(path: Column) -> Column:

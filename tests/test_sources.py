@@ -96,3 +96,17 @@ def test_sas_reader_converts_decoded_chunks(monkeypatch, tmp_path):
     assert rows[0]["cicid"] == 1.0 and rows[0]["i94port"] == "P01" and rows[0]["gender"] == "F"
     assert rows[1]["i94port"] is None and rows[1]["arrdate"] is None and rows[1]["gender"] is None
     assert rows[0]["validres"] is None and rows[0]["source_file"] == str(target)
+
+
+def test_landing_opens_only_the_tables_a_job_uses(spark, odd):
+    from portolan.plans import climate
+    folder = tempfile.mkdtemp(prefix="partial-landing-")
+    spark.read.parquet(f"{odd}/city_temperatures.parquet").write.parquet(f"{folder}/city_temperatures.parquet")
+    assert climate.country_monthly_normals_job(spark, folder).count() > 0
+
+
+def test_landing_from_frames(spark, odd):
+    from portolan.plans.tables import Tables
+    source = Landing.from_folder(spark, odd)
+    landing = Landing.from_frames(label_files=source.label_files)
+    assert Tables(landing).countries.count() > 0
