@@ -110,3 +110,15 @@ def test_landing_from_frames(spark, odd):
     source = Landing.from_folder(spark, odd)
     landing = Landing.from_frames(label_files=source.label_files)
     assert Tables(landing).countries.count() > 0
+
+
+def test_missing_tables_are_reported_not_raised(spark):
+    import pytest
+
+    from portolan.sources import tables as store
+    missing = os.path.join(tempfile.mkdtemp(prefix="nothing-"), "absent")
+    assert store.read_table_or_none(spark, missing) is None
+    counts = {r.table_name: r.row_count for r in store.row_counts(spark, {"absent": missing}).collect()}
+    assert counts == {"absent": 0}
+    with pytest.raises(ValueError):
+        Landing.from_frames().arrival_records
