@@ -1,14 +1,16 @@
-"""Connected components of records linked through shared keys.
-
-Records and keys form a bipartite graph: one edge per record and key it
-holds, so a key shared by a million records gives a million edges, never the
-pairs between them.  Components are found by min-label propagation: each key
-takes the smallest label of its records, each record the smallest label of
-its keys, until no label changes.  Every round is two grouped aggregates
-(partial before the shuffle, so a hot key costs no single task more than its
-share) and the labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor's work be recomputed from the last
-round only.
+"""Connected components of linked records.
+
+Links are contracted in alternating steps: first every record hands its larger
+neighbours to the smallest record it knows, then every record hands its smaller
+neighbours to the smallest of them.  The number of rounds grows with the
+logarithm of the longest chain, not with its length, and there is no limit on
+it.  Each round's links are checkpointed to the shared checkpoint folder, which
+cuts the lineage; a record with very many links is only the key of minimum
+aggregates and of joins that adaptive execution can split.
+
+Records that share a key are linked through the smallest record that holds it,
+so a key shared by a million records gives a million links, never the pairs
+between them.
 """
 
 from __future__ import annotations
@@ -19,33 +21,39 @@ from pyspark.sql import functions as F
 from portolan.sources.tables import materialize
 
 
-class NotConverged(RuntimeError):
-    """Raised when labels still change after the allowed number of rounds."""
+def connected_components(links: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """``node, component`` for every node of ``links``: the smallest node reachable from it, in any number of steps.
 
-
-def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
+    Links with a null end and links of a node to itself count as no link.
+    """
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+
+    high, low = F.greatest(left, right), F.least(left, right)
+    edges = materialize(links.where(F.col(left) != F.col(right)).select(high.alias("high"), low.alias("low")).distinct())
+    now, before = state(edges), None
+    while now != before and now[0]:
+        both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
+        larger = both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low")).distinct()
+        least = larger.groupBy("high").agg(F.min("low").alias("least"))
+        smaller = larger.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        edges = materialize(smaller.unionByName(least.select("high", F.col("least").alias("low"))).distinct())
+        now, before = state(edges), now
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
+
+
+def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``node, component``: the smallest node id reachable through shared keys.
 
-    ``nodes`` holds one row per node id; ``edges`` one row per (node, key).
-    Raises ``NotConverged`` rather than return partial components.
+    ``nodes`` holds the node ids; ``edges`` one row per (node, key).  Nodes without a shared key are their own component.
     """
-    labels = materialize(nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct())
-    links = materialize(edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct())
-    for _ in range(max_rounds):
-        key_labels = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.coalesce(F.col("offered") < F.col("label"), F.lit(False))).alias("changed"),
-        )
-        updated = materialize(updated)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-    raise NotConverged(f"components still changing after {max_rounds} rounds")
+    held = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
+    first = held.groupBy("key").agg(F.min("node").alias("first"))
+    found = connected_components(held.join(first, "key"), "node", "first")
+    return nodes.select(F.col(node).alias("node")).distinct().join(found, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
 
 
 def component_sizes(components: DataFrame, node: str = "node") -> DataFrame:
