@@ -107,8 +107,9 @@ def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 
 def with_components(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """``row`` (number of the input row), ``doc_id``, ``n_shingles`` and ``component_id``, one row per input row.
+    """``row`` (number of the input row), ``component``, ``doc_id``, ``n_shingles`` and ``component_id``, one row per input row.
 
+    ``component`` is null for texts without words.
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Texts without words, and null ones, link with
     nothing; null ids are never the smallest unless all are null.
     """
@@ -156,9 +157,17 @@ def with_components(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     members = rows.select("row", "doc_id").join(classes, "row").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return members.join(least, "component", "left").select("row", "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return members.join(least, "component", "left").select("row", "component", "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """The first document of each group of near duplicates, by ``doc_id``, and all texts without words; unchanged."""
+    found = materialize(with_components(documents, percent).where("component is not null").select("row", "component", "doc_id"))
+    first = found.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("component", F.col("first.row").alias("stays"))
+    gone = found.join(first, "component").where("row != stays").select(F.col("row").alias("_row"))
+    return documents.withColumn("_row", F.monotonically_increasing_id()).join(gone, "_row", "left_anti").drop("_row")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document of the corpus."""
-    return with_components(open_table(spark, folder)).drop("row")
+    return with_components(open_table(spark, folder)).drop("row", "component")

@@ -126,6 +126,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     return pieces.join(places.unionByName(alone), "id").drop("id")
 
 
+def pack_for_training(documents: DataFrame) -> DataFrame:
+    """Sequences of 4,096 tokens of the lower-case word vocabulary in ``TOKENIZER_DIR``."""
+    return pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, capacity=4096)
+
+
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack the corpus into sequences of 4,096 tokens."""
-    return pack_documents(open_table(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, capacity=4096)
+    """Pack the corpus."""
+    return pack_for_training(open_table(spark, folder))

@@ -2,7 +2,7 @@ import random
 import re
 
 from portolan.llm.documents import open_table
-from portolan.llm.near_duplicates import with_components
+from portolan.llm.near_duplicates import one_of_each, with_components
 
 
 def brute_force(rows):
@@ -31,7 +31,7 @@ def brute_force(rows):
 
 def run(spark, rows):
     frame = spark.createDataFrame([(a, b, "x") for a, b in rows], "doc_id long, text string, component_id string")
-    return sorted(tuple(r)[1:] for r in with_components(frame).collect())
+    return sorted(tuple(r)[2:] for r in with_components(frame).collect())
 
 
 def test_as_comparing_all_pairs(spark, tiny):
@@ -52,3 +52,10 @@ def test_as_comparing_all_pairs(spark, tiny):
 
 def test_empty_table(spark):
     assert run(spark, []) == []
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"word{k}" for k in range(99))
+    rows = [(3, text, "c"), (1, text + " more", "a"), (2, text + " other", "b"), (3, "quite another text", "d"), (4, None, "e"), (4, "", "f")]
+    got = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, row string"))
+    assert sorted(r.row for r in got.collect()) == ["a", "d", "e", "f"]
