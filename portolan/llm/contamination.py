@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm.documents import open_table, whole_text
+from portolan.llm.documents import open_table, small_side, whole_text
 from portolan.sources.tables import materialize
 
 SHINGLE = 5
@@ -74,7 +74,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     # The outer form: the plain one adds a filter for empty lists, which would compute all hashes a second time.
     hits = _with_hashes(rows.select("row", "text")).select("row", F.posexplode_outer("shingles").alias("at", "hash")).join(known, "hash")
     hits = hits.groupBy("row").agg(F.array_sort(F.collect_list("at")).alias("hits")).where(F.size("hits") >= math.ceil(need * min(lengths, default=1) - 1e-9))
-    near = _with_hashes(rows.join(materialize(hits), "row")).withColumn("words", F.transform("words", lambda x: F.xxhash64(x)))
+    near = _with_hashes(rows.join(small_side(materialize(hits), 100_000), "row")).withColumn("words", F.transform("words", lambda x: F.xxhash64(x)))
     near = materialize(near)
 
     # A window's first hit is the k-th; the window starts there or so few words before it that enough others still fit in.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.session import new_work_dir
+
 
 def open_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -13,3 +15,15 @@ def open_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 def whole_text(column: str = "text") -> Column:
     """The text as stored; a null text counts as an empty one."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into compressed files of the shared work folder; for large steps."""
+    path = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, most: int = 500_000) -> DataFrame:
+    """A computed ``df`` of few narrow columns for a join: sent to every executor if it has up to ``most`` rows, else shuffled."""
+    return F.broadcast(df) if df.count() <= most else df

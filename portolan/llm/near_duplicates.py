@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
-from portolan.llm.documents import open_table, whole_text
+from portolan.llm.documents import open_table, small_side, stored, whole_text
 from portolan.llm.shingles import mix, shingle_set
 from portolan.operators.graph import connected_components
 from portolan.sources.tables import materialize
@@ -88,9 +88,9 @@ def _prefix(shingles: np.ndarray, cells: np.ndarray, percent: int) -> tuple[np.n
     return shingles[order[:spare + matches]], matches
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The ``left, right`` pairs of classes whose sets are similar enough; ``rows`` has one text for each class."""
-    wanted = pairs.select(F.explode(F.array("left", "right")).alias("class")).distinct()
+def _verified(pairs: DataFrame, rows: DataFrame, one: DataFrame, percent: int) -> DataFrame:
+    """The ``left, right`` pairs of classes whose sets are similar enough; ``one`` has the ``row`` of a text for each class."""
+    wanted = materialize(pairs.select(F.explode(F.array("left", "right")).alias("class")).distinct().join(one, "class"))
 
     @F.arrow_udf(BinaryType())
     def stored(texts: pa.Array) -> pa.Array:
@@ -100,7 +100,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     def shared(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([len(np.intersect1d(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), True)) for x, y in zip(a, b)], pa.int64())
 
-    sets = materialize(rows.join(wanted, "class").select("class", stored("text").alias("set")))
+    sets = stored(rows.join(small_side(wanted), "row").select("class", stored("text").alias("set")))
     both = pairs.join(sets.toDF("left", "a"), "left").join(sets.toDF("right", "b"), "right")
     both = both.select("left", "right", shared("a", "b").alias("both"), ((F.length("a") + F.length("b")) / 8).cast("long").alias("all"))
     return both.where(F.col("both") * 100 >= percent * (F.col("all") - F.col("both"))).select("left", "right")
@@ -135,13 +135,15 @@ def with_components(documents: DataFrame, percent: int = 80) -> DataFrame:
     near = Window.partitionBy("shingle")
     postings = rows.select(F.lit(0).cast("long").alias("row"), "text").mapInArrow(prefixes, "shingle long, class long, size int, matches int")
     postings = postings.withColumns({"first": F.min("class").over(near), "last": F.max("class").over(near)})
-    postings = materialize(postings.where("first != last"))
+    postings = stored(postings.where("first != last").drop("last"))
     fits = lambda a, b: F.least(a, b) * 100 >= percent * F.greatest(a, b)
 
     one = classes.where("class is not null").groupBy("class").agg(F.min("row").alias("row"))
-    texts = rows.join(one, "row").select("class", "text")
-    best = postings.where("class != first").groupBy("class", "first").agg(F.count("*").alias("n")).groupBy("class").agg(F.max_by("first", "n").alias("first"))
-    links = materialize(_verified(best.select(F.col("class").alias("left"), F.col("first").alias("right")), texts, percent))
+    texts = rows.select("row", "text")
+    # Pairs that share little of their prefixes are left to the full search below.
+    best = postings.where("class != first").groupBy("class", "first").agg(F.count("*").alias("n"), F.first("size").alias("size")).where("20 * n >= size").groupBy("class").agg(F.max_by("first", "n").alias("first"))
+    best = materialize(best.select(F.col("class").alias("left"), F.col("first").alias("right")))
+    links = materialize(_verified(best, texts, one, percent))
     groups = materialize(connected_components(links, "left", "right"))
 
     grouped = postings.select("shingle", "class", "size", "matches").distinct().join(groups.withColumnRenamed("node", "class"), "class", "left")
@@ -152,7 +154,7 @@ def with_components(documents: DataFrame, percent: int = 80) -> DataFrame:
                    & fits(F.col("a.size"), F.col("b.size")))
     pairs = pairs.groupBy(F.col("a.class").alias("left"), F.col("b.class").alias("right")).agg(
         F.count("*").alias("n"), F.min(F.least("a.matches", "b.matches")).alias("least")).where("n >= least").select("left", "right")
-    more = _verified(materialize(pairs), texts, percent)
+    more = _verified(materialize(pairs), texts, one, percent)
     groups = connected_components(links.unionByName(more), "left", "right").withColumnRenamed("node", "class")
 
     members = rows.select("row", "doc_id").join(classes, "row").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
