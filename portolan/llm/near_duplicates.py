@@ -93,14 +93,14 @@ def _verified(pairs: DataFrame, rows: DataFrame, one: DataFrame, percent: int) -
     wanted = materialize(pairs.select(F.explode(F.array("left", "right")).alias("class")).distinct().join(one, "class"))
 
     @F.arrow_udf(BinaryType())
-    def stored(texts: pa.Array) -> pa.Array:
+    def packed_set(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(x.as_py()).tobytes() for x in texts], pa.binary())
 
     @F.arrow_udf(LongType())
     def shared(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([len(np.intersect1d(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), True)) for x, y in zip(a, b)], pa.int64())
 
-    sets = stored(rows.join(small_side(wanted), "row").select("class", stored("text").alias("set")))
+    sets = stored(rows.join(small_side(wanted), "row").select("class", packed_set("text").alias("set")))
     both = pairs.join(sets.toDF("left", "a"), "left").join(sets.toDF("right", "b"), "right")
     both = both.select("left", "right", shared("a", "b").alias("both"), ((F.length("a") + F.length("b")) / 8).cast("long").alias("all"))
     return both.where(F.col("both") * 100 >= percent * (F.col("all") - F.col("both"))).select("left", "right")
