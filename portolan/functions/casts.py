@@ -21,8 +21,8 @@ PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 SAS_EPOCH = "1960-01-01"
-# Day numbers beyond this many days from the SAS epoch are not representable dates.
-_MAX_SAS_DAYS = 2_900_000
+# The day number of 9999-12-31, the last date that SQL can write.
+_MAX_SAS_DAYS = 2_936_549
 
 
 def _col(c: Column | str) -> Column:
@@ -69,7 +69,7 @@ def sas_date(c: Column | str) -> Column:
     """
     d = _col(c)
     days = F.floor(d).try_cast("int")
-    ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(_MAX_SAS_DAYS))
+    ok = d.isNotNull() & ~F.isnan(d) & (F.floor(F.abs(d)) <= F.lit(_MAX_SAS_DAYS))
     return F.when(ok, F.date_add(F.lit(SAS_EPOCH).cast("date"), days))
 
 

@@ -315,23 +315,23 @@ def etl_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     return build_warehouse(spark, t, root)
 
 
-def built_warehouse(spark: SparkSession, folder: str) -> str:
-    """Build the warehouse of a landing into a new folder (checks included) and return its root."""
+def built_warehouse(spark: SparkSession, folder: str, check: bool = True) -> str:
+    """Build the warehouse of a landing into a new folder and return its root; with ``check``, a failed check is an error."""
     t, root = _build(spark, folder, "warehouse")
-    build_warehouse(spark, t, root)
+    build_warehouse(spark, t, root, check=check)
     return root
 
 
 def check_non_empty_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.non_empty(spark, built_warehouse(spark, folder), WAREHOUSE_TABLES)
+    return quality.non_empty(spark, built_warehouse(spark, folder, check=False), WAREHOUSE_TABLES)
 
 
 def check_schema_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.schema_check(spark, built_warehouse(spark, folder), WAREHOUSE_TABLES)
+    return quality.schema_check(spark, built_warehouse(spark, folder, check=False), WAREHOUSE_TABLES)
 
 
 def check_month_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.month_coverage(spark, built_warehouse(spark, folder))
+    return quality.month_coverage(spark, built_warehouse(spark, folder, check=False))
 
 
 def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
