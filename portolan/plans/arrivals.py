@@ -14,7 +14,6 @@ from portolan.functions.casts import sas_date, text_to_date_mdy
 from portolan.operators.relational import lookup_join, rank_within
 from portolan.plans.sql_base import ALL_CTES
 from portolan.plans.tables import Tables
-from portolan.sources.tables import materialize
 
 AGE_BANDS = [(0, 17, "0-17"), (18, 29, "18-29"), (30, 44, "30-44"), (45, 64, "45-64"), (65, 120, "65-120")]
 
@@ -75,6 +74,24 @@ def overstay_candidates(current: DataFrame, cutoff: str = "2017-01-31") -> DataF
     )
 
 
+def overstay_rate_by_country(current: DataFrame, countries: DataFrame, cutoff: str = "2017-01-31") -> DataFrame:
+    """Share of each citizenship country's records that overstayed at ``cutoff``, ranked; equal rates share a rank.
+
+    Records without a readable admitted-until date count as records, never as
+    overstays.  The ranking runs on one row per country.
+    """
+    over = F.col("depdate").isNull() & (text_to_date_mdy("dtaddto") < F.lit(cutoff).cast("date"))
+    rates = (
+        current.where(F.col("i94cit").isNotNull())
+        .groupBy("i94cit")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(over).alias("overstays"))
+        .withColumn("rate", F.col("overstays") / F.col("records"))
+        .withColumn("rank", F.rank().over(Window.orderBy(F.desc("rate"))))
+    )
+    return lookup_join(rates, countries, "i94cit", "code").select(
+        F.col("i94cit").alias("citizen_country"), "country", "records", "overstays", "rate", "rank")
+
+
 def departure_match_rate_by_month(current: DataFrame) -> DataFrame:
     return (
         current.where(F.col("i94mon").isNotNull())
@@ -160,27 +177,18 @@ def repeat_travellers(current: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_travellers_by_port(current: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_distinct_travellers_by_port(current: DataFrame, lg_registers: int = 14) -> DataFrame:
     """Estimated distinct admission numbers per port.
 
-    A HyperLogLog++ sketch (relative error ``rsd``) estimates every port in
-    one pass.  Small cardinalities are where a register collision costs the
-    most relative error and where exact counting is cheapest, so ports
-    estimated below ``exact_below`` are recounted exactly; that second pass
-    shuffles at most ``exact_below`` values per such port.
+    One mergeable sketch per port, all of the same kind: it keeps few values
+    nearly exactly and many with a relative error of about 0.8 % at
+    2 ** 14 registers.  A port without any admission number counts 0.
     """
-    # The narrow (port, admission) pairs are stored once and read by both passes.
-    rows = materialize(
-        current.where(F.col("i94port").isNotNull()).select(F.col("i94port").alias("port_code"), "admnum"))
-    sketched = rows.groupBy("port_code").agg(F.approx_count_distinct("admnum", rsd).alias("estimate"))
-    small = sketched.where(F.col("estimate") < exact_below).select("port_code")
-    exact = (
-        rows.join(small, "port_code", "left_semi")
-        .groupBy("port_code")
-        .agg(F.count_distinct("admnum").alias("exact"))
-    )
-    return sketched.join(exact, "port_code", "left").select(
-        "port_code", F.coalesce("exact", "estimate").alias("distinct_admissions")
+    sketch = F.hll_sketch_agg(F.col("admnum").cast("string"), lg_registers)
+    return (
+        current.where(F.col("i94port").isNotNull())
+        .groupBy(F.col("i94port").alias("port_code"))
+        .agg(F.hll_sketch_estimate(sketch).alias("distinct_admissions"))
     )
 
 
@@ -343,6 +351,18 @@ SELECT *, CAST(DATE '2017-01-31' - admitted_until AS INTEGER) AS days_over FROM
 WHERE admitted_until < DATE '2017-01-31'
 """
 
+OVERSTAY_RATE_BY_COUNTRY_SQL = ALL_CTES + """
+, r AS (
+  SELECT i94cit, count(*) AS records, count(*) FILTER (
+    WHERE depdate IS NULL AND regexp_full_match(dtaddto, '[0-9]{8}')
+      AND CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) < DATE '2017-01-31') AS overstays
+  FROM current WHERE i94cit IS NOT NULL GROUP BY 1
+)
+SELECT r.i94cit AS citizen_country, c.country, records, overstays, overstays / records AS rate,
+       CAST(rank() OVER (ORDER BY overstays / records DESC) AS INTEGER) AS rank
+FROM r LEFT JOIN countries c ON r.i94cit = c.code
+"""
+
 DEPARTURE_MATCH_RATE_BY_MONTH_SQL = ALL_CTES + """
 SELECT i94mon AS month, count(*) AS records, count(*) FILTER (WHERE matflag = 'M') AS matched,
        count(*) FILTER (WHERE matflag = 'M') / count(*) AS rate
@@ -436,65 +456,70 @@ FROM g LEFT JOIN countries c ON g.citizen_country = c.code LEFT JOIN n ON n.coun
 
 # jobs ----------------------------------------------------------------------
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables.from_folder(spark, folder).current
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return Tables.from_folder(spark, folder).current_with(*columns)
 
 
 def arrivals_by_country_visa_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables.from_folder(spark, folder)
-    return arrivals_by_country_visa(t.current, t.countries)
+    return arrivals_by_country_visa(t.current_with("i94cit", "i94visa"), t.countries)
 
 
 def stay_length_by_visa_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stay_length_by_visa(_current(spark, folder))
+    return stay_length_by_visa(_current(spark, folder, "arrdate", "depdate", "i94visa"))
 
 
 def overstay_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
-    return overstay_candidates(_current(spark, folder))
+    return overstay_candidates(_current(spark, folder, "i94port", "visatype", "arrdate", "depdate", "dtaddto"))
+
+
+def overstay_rate_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.from_folder(spark, folder)
+    return overstay_rate_by_country(t.current_with("i94cit", "depdate", "dtaddto"), t.countries)
 
 
 def departure_match_rate_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
-    return departure_match_rate_by_month(_current(spark, folder))
+    return departure_match_rate_by_month(_current(spark, folder, "i94mon", "matflag"))
 
 
 def age_bands_by_visa_job(spark: SparkSession, folder: str) -> DataFrame:
-    return age_bands_by_visa(_current(spark, folder))
+    return age_bands_by_visa(_current(spark, folder, "i94visa", "i94bir"))
 
 
 def gender_share_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
-    return gender_share_by_country(_current(spark, folder))
+    return gender_share_by_country(_current(spark, folder, "i94cit", "gender"))
 
 
 def airline_share_by_port_job(spark: SparkSession, folder: str) -> DataFrame:
-    return airline_share_by_port(_current(spark, folder))
+    return airline_share_by_port(_current(spark, folder, "i94mode", "i94port", "airline"))
 
 
 def daily_arrivals_rolling_job(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_arrivals_rolling(_current(spark, folder))
+    return daily_arrivals_rolling(_current(spark, folder, "i94port", "arrdate"))
 
 
 def country_rank_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
-    return country_rank_by_month(_current(spark, folder))
+    return country_rank_by_month(_current(spark, folder, "i94mon", "i94cit"))
 
 
 def repeat_travellers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return repeat_travellers(_current(spark, folder))
+    return repeat_travellers(_current(spark, folder, "admnum", "arrdate"))
 
 
 def approx_distinct_travellers_by_port_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_travellers_by_port(_current(spark, folder))
+    return approx_distinct_travellers_by_port(_current(spark, folder, "i94port", "admnum"))
 
 
 def approx_stay_quantiles_by_visa_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_stay_quantiles_by_visa(_current(spark, folder))
+    return approx_stay_quantiles_by_visa(_current(spark, folder, "arrdate", "depdate", "i94visa"))
 
 
 def heavy_hitter_ports_job(spark: SparkSession, folder: str) -> DataFrame:
-    return heavy_hitter_ports(_current(spark, folder))
+    return heavy_hitter_ports(_current(spark, folder, "i94port"))
 
 
 def sample_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sample_by_month(_current(spark, folder))
+    return sample_by_month(_current(spark, folder, "i94mon", "i94port", "i94cit", "i94visa"))
 
 
 def arrivals_by_port_month_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,10 @@ class Tables:
         """Newest version of each arrival record id."""
         return current.current_records(self.arrivals_with_landing)
 
+    def current_with(self, *columns: str) -> DataFrame:
+        """Newest version of each arrival record id: ``cicid`` and ``columns``; the scan reads no others."""
+        return current.newest_versions(self.arrivals_with_landing, columns=list(columns))
+
     # code lists -------------------------------------------------------------
     @cached_property
     def labels(self) -> DataFrame:

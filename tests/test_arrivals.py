@@ -11,6 +11,7 @@ CASES = [
     (A.arrivals_by_country_visa_job, A.ARRIVALS_BY_COUNTRY_VISA_SQL),
     (A.stay_length_by_visa_job, A.STAY_LENGTH_BY_VISA_SQL),
     (A.overstay_candidates_job, A.OVERSTAY_CANDIDATES_SQL),
+    (A.overstay_rate_by_country_job, A.OVERSTAY_RATE_BY_COUNTRY_SQL),
     (A.departure_match_rate_by_month_job, A.DEPARTURE_MATCH_RATE_BY_MONTH_SQL),
     (A.age_bands_by_visa_job, A.AGE_BANDS_BY_VISA_SQL),
     (A.gender_share_by_country_job, A.GENDER_SHARE_BY_COUNTRY_SQL),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portolan.model import IMMIGRATIONS
+from portolan.operators.current import CURRENT_COLUMNS
 from portolan.plans import analysis, arrivals, climate, reports
 from portolan.plans.tables import Tables
 from portolan.session import new_work_dir
@@ -42,6 +43,17 @@ def test_arrival_scan_reads_only_needed_columns(spark, tiny):
         assert "visapost" not in schema and "fltno" not in schema and "admnum" not in schema
 
 
+@pytest.mark.parametrize("job,columns", [
+    (arrivals.departure_match_rate_by_month_job, {"cicid", "i94mon", "matflag"}),
+    (arrivals.gender_share_by_country_job, {"cicid", "i94cit", "gender"}),
+    (arrivals.repeat_travellers_job, {"cicid", "admnum", "arrdate"}),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_current_records_read_only_the_columns_of_the_job(spark, tiny, job, columns):
+    scans = [line for line in plan_text(job(spark, tiny)).splitlines() if "arrival_records" in line and "ReadSchema" in line]
+    read = {name for line in scans for name in CURRENT_COLUMNS if f"{name}:" in line.split("ReadSchema:")[1]}
+    assert read - {"source_file", "received_at"} == columns
+
+
 def test_manifest_filter_reaches_the_scan(spark, tiny):
     text = plan_text(Tables.from_folder(spark, tiny).arrivals)
     assert "StringEndsWith(path,.sas7bdat)" in text
