@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from portolan.llm.documents import open_table, whole_text
 
 #: ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _OPEN, _CLOSE = "\x01", "\x02"
 
@@ -139,7 +139,7 @@ def detect_licenses(documents: DataFrame, rules: list[Rule] | None = None) -> Da
     of = lambda name: F.element_at(F.array(*[F.lit(getattr(r, name)) for r in rules]), F.col("rule") + 1)
     text = F.regexp_replace(whole_text(), f"[{_OPEN}{_CLOSE}]", " ")
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
-    rows = rows.withColumn("n_words", F.regexp_count("text", F.lit(f"{_WORD}+")).cast("long"))
+    rows = rows.withColumn("n_words", F.regexp_count("text", F.lit(f"{_WORD}++")).cast("long"))
     gate = F.col("text").rlike(r"(?i)licen[sc]e|permission|permitted|public domain|rights reserved|as-is|advertising|endorse|software|without a written")
     rows = rows.withColumn("lower", F.when(gate, F.lower("text")))
     rows = rows.withColumn("wanted", F.when(gate, F.filter(table, lambda r: F.contains(F.col("lower"), r["keyword"])))).drop("lower")
@@ -147,7 +147,7 @@ def detect_licenses(documents: DataFrame, rules: list[Rule] | None = None) -> Da
     marked = F.regexp_replace("text", F.col("r.pattern"), F.lit(f"{_OPEN}$0{_CLOSE}"))
     parts = rows.select("row", "doc_id", "n_words", F.col("r.rule").alias("rule"), F.posexplode_outer(F.split(marked, _OPEN)).alias("place", "part"))
     parts = parts.select(
-        "row", "doc_id", "n_words", "rule", "place", F.regexp_count("part", F.lit(f"{_WORD}+")).alias("words"),
+        "row", "doc_id", "n_words", "rule", "place", F.when(of("base"), F.regexp_count("part", F.lit(f"{_WORD}++"))).alias("words"),
         (F.length("part") - F.when(F.col("place") > 0, 1).otherwise(0)).alias("chars"), (F.instr("part", _CLOSE) - 1).alias("length"))
     before = Window.partitionBy("row", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     found = parts.select("row", "doc_id", "n_words", "rule", F.sum("words").over(before).alias("word"),
