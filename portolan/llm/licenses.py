@@ -28,10 +28,11 @@ _OPEN, _CLOSE = "\x01", "\x02"
 
 class Rule(NamedTuple):
     label: str
-    keyword: str  # in lower case; the document must hold it
+    keyword: str  # in lower case; the document must hold it, white space and hyphens being alike
     pattern: str
     confidence: float
     base: bool = False
+    context: str = ""  # a second keyword
 
 
 #: Phrases that are always reported: label and words.
@@ -102,18 +103,18 @@ NAMES = [
     ("ofl-1.1", "open font", r"(?:sil )?open font"), ("ncsa", "ncsa", r"(?:university of illinois/)?ncsa"), ("upl-1.0", "universal permissive", r"universal permissive"),
     ("afl-3.0", "academic free", r"academic free"), ("osl-3.0", "open software license", r"open software"), ("ms-pl", "microsoft public", r"microsoft public"),
     ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal"), ("cc0-1.0", "cc0", r"cc0(?:[- ]1\.0)?"), ("cc-by", "attribution", r"(?:creative commons|cc) attribution"),
-    ("cc-by-4.0", "cc", r"cc[- ]by(?:[- ]4\.0)?"), ("cc-by-sa", "sharealike", r"(?:creative commons|cc) attribution[- ]sharealike"),
-    ("cc-by-sa-4.0", "cc", r"cc[- ]by[- ]sa(?:[- ][34]\.0)?"), ("cc-by-nc", "noncommercial", r"(?:creative commons|cc) attribution[- ]noncommercial"),
-    ("cc-by-nc-4.0", "cc", r"cc[- ]by[- ]nc(?:[- ][34]\.0)?"), ("cc-by-nd-4.0", "cc", r"cc[- ]by[- ]nd(?:[- ][34]\.0)?"), ("odbl-1.0", "open database", r"open database"),
+    ("cc-by-4.0", "cc by", r"cc[- ]by(?:[- ]4\.0)?"), ("cc-by-sa", "sharealike", r"(?:creative commons|cc) attribution[- ]sharealike"),
+    ("cc-by-sa-4.0", "cc by", r"cc[- ]by[- ]sa(?:[- ][34]\.0)?"), ("cc-by-nc", "noncommercial", r"(?:creative commons|cc) attribution[- ]noncommercial"),
+    ("cc-by-nc-4.0", "cc by", r"cc[- ]by[- ]nc(?:[- ][34]\.0)?"), ("cc-by-nd-4.0", "cc by", r"cc[- ]by[- ]nd(?:[- ][34]\.0)?"), ("odbl-1.0", "open database", r"open database"),
 ]
 
-#: How a name is used, most telling first: pattern around the name, confidence.
+#: How a name is used, most telling first: pattern around the name, confidence, keyword.
 USES = [
-    (r"spdx-license-identifier:\s*(?:{name})(?:-only|-or-later|\+)?", 1.0),
-    (r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[sc]e)?", 0.9),
-    (r"(?:subject to|governed by|covered by|see) (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[sc]e", 0.8),
-    (r"licen[sc]e:?\s+(?:{name})", 0.7),
-    (r"(?:{name}) licen[sc]e", 0.6),
+    (r"spdx-license-identifier:\s*(?:{name})(?:-only|-or-later|\+)?", 1.0, "spdx license identifier"),
+    (r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[sc]e)?", 0.9, "under"),
+    (r"(?:subject to|governed by|covered by|see) (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[sc]e", 0.8, "licen"),
+    (r"licen[sc]e:?\s+(?:{name})", 0.7, "licen"),
+    (r"(?:{name}) licen[sc]e", 0.6, "licen"),
 ]
 
 
@@ -122,8 +123,8 @@ def default_rules() -> list[Rule]:
     edge = lambda pattern: rf"(?i)(?<!{_WORD})(?:{pattern})(?!{_WORD})"
     rules = [Rule(label, words.split()[-1], edge(words.replace(" ", _GAP)), 0.5, True) for label, words in BASE_PHRASES]
     rules += [Rule(label, keyword, edge(pattern.replace(" ", r"\s+")), 0.95) for label, keyword, pattern in SIGNATURES]
-    rules += [Rule(label, keyword, edge(use.replace("{name}", name).replace(" ", r"\s+")), confidence)
-              for use, confidence in USES for label, keyword, name in NAMES]
+    rules += [Rule(label, keyword, edge(use.replace("{name}", name).replace(" ", r"\s+")), confidence, context=context)
+              for use, confidence, context in USES for label, keyword, name in NAMES]
     return rules
 
 
@@ -135,14 +136,14 @@ def detect_licenses(documents: DataFrame, rules: list[Rule] | None = None) -> Da
     confidence among them, 0 without any; ``n_detections``.  Null and empty texts have no detections.
     """
     rules = rules or default_rules()
-    table = F.array(*[F.struct(F.lit(k).alias("rule"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern")) for k, r in enumerate(rules)])
+    table = F.array(*[F.struct(F.lit(k).alias("rule"), *[F.lit(getattr(r, name).replace("-", " ")).alias(name) for name in ("keyword", "context")], F.lit(r.pattern).alias("pattern")) for k, r in enumerate(rules)])
     of = lambda name: F.element_at(F.array(*[F.lit(getattr(r, name)) for r in rules]), F.col("rule") + 1)
     text = F.regexp_replace(whole_text(), f"[{_OPEN}{_CLOSE}]", " ")
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
     rows = rows.withColumn("n_words", F.regexp_count("text", F.lit(f"{_WORD}++")).cast("long"))
     gate = F.col("text").rlike(r"(?i)licen[sc]e|permission|permitted|public domain|rights reserved|as-is|advertising|endorse|software|without a written")
-    rows = rows.withColumn("lower", F.when(gate, F.lower("text")))
-    rows = rows.withColumn("wanted", F.when(gate, F.filter(table, lambda r: F.contains(F.col("lower"), r["keyword"])))).drop("lower")
+    rows = rows.withColumn("lower", F.when(gate, F.regexp_replace(F.lower("text"), r"[\s-]+", " ")))
+    rows = rows.withColumn("wanted", F.when(gate, F.filter(table, lambda r: F.contains(F.col("lower"), r["keyword"]) & F.contains(F.col("lower"), r["context"])))).drop("lower")
     rows = rows.select("row", "doc_id", "n_words", F.when(F.col("wanted").isNotNull(), F.col("text")).alias("text"), F.explode_outer("wanted").alias("r"))
     marked = F.regexp_replace("text", F.col("r.pattern"), F.lit(f"{_OPEN}$0{_CLOSE}"))
     parts = rows.select("row", "doc_id", "n_words", F.col("r.rule").alias("rule"), F.posexplode_outer(F.split(marked, _OPEN)).alias("place", "part"))
