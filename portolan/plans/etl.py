@@ -152,8 +152,8 @@ def write_fact_by_period(staged: DataFrame, path: str) -> None:
 def refresh_period(spark: SparkSession, staged: DataFrame, path: str, year: int, month: int) -> None:
     """Rebuild one (year, month) partition of a period-partitioned fact from its arrival rows.
 
-    Only that partition's files are replaced (dynamic partition overwrite);
-    other partitions and their keys stay as stored.  New keys start above the
+    Only that partition's files are replaced, also when the month has no rows
+    any more; other partitions and their keys stay as stored.  New keys start above the
     greatest stored key, so they never collide with kept rows.  Running it
     twice gives the same table.
     """
@@ -167,7 +167,7 @@ def refresh_period(spark: SparkSession, staged: DataFrame, path: str, year: int,
     fact = warehouse.fact_rows(rows).withColumn(
         "immigration_id", F.lit(base).cast("bigint") + F.monotonically_increasing_id()
     )
-    store.replace_partitions(fact.select(*IMMIGRATIONS.column_names), path, PERIOD_COLUMNS)
+    store.replace_partition(fact.select(*IMMIGRATIONS.column_names), path, {"year": year, "month": month})
 
 
 # incremental file ingestion -----------------------------------------------
@@ -249,7 +249,8 @@ def merge_history_editions(spark: SparkSession, label_files: DataFrame, path: st
     stored = store.read_table_or_none(spark, path)
     newest = None
     if stored is not None:
-        newest = stored.agg(F.max("valid_from")).first()[0]
+        # An edition that only drops codes shows in valid_to alone.
+        newest = stored.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
     editions = label_files.select("path", "modified_at")
     if newest is not None:
         editions = editions.where(F.col("modified_at") > F.lit(newest))

@@ -46,6 +46,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def replace_partition(df: DataFrame, path: str, values: dict[str, int]) -> None:
+    """Overwrite the one partition with these ``values`` by the rows of ``df``; without rows it ends up empty."""
+    folder = "/".join([path.rstrip("/"), *(f"{name}={value}" for name, value in values.items())])
+    df.drop(*values).hint("rebalance").write.mode("overwrite").parquet(folder)
+
+
 def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:

@@ -115,6 +115,8 @@ def test_period_refresh_replaces_only_one_month(spark, odd):
     assert after.select("immigration_id").distinct().count() == after.count()
     etl.refresh_period(spark, staged, path, 2016, 6)
     assert _fact_multiset(store.read_table(spark, path)) == _fact_multiset(warehouse.fact_immigrations(staged))
+    etl.refresh_period(spark, staged.where("i94mon != 6"), path, 2016, 6)
+    assert store.read_table(spark, path).where("year = 2016 and month = 6").count() == 0
 
 
 def test_incremental_ingest_resumes_without_loss(spark, odd):
@@ -177,6 +179,17 @@ def test_history_merge_equals_one_pass_build(spark, odd):
     assert Counter(tuple(r) for r in store.read_table(spark, path).collect()) == merged
 
 
+def test_history_rerun_after_dropped_codes_changes_nothing(spark):
+    text = "value i94cntyl\n 1 = 'A'\n 2 = 'B'\n;\n"
+    files = spark.createDataFrame([("a", 1, text), ("b", 2, text), ("c", 3, text.replace(" 2 = 'B'\n", ""))], "path string, day int, content string")
+    files = files.select("path", F.expr("timestamp'2020-01-01' + make_dt_interval(day)").alias("modified_at"), "content")
+    path = store.table_path(new_work_dir(spark, "test-history"), "label_history")
+    etl.merge_history_editions(spark, files, path)
+    once = Counter(tuple(r) for r in store.read_table(spark, path).collect())
+    etl.merge_history_editions(spark, files, path)
+    assert len(once) == 2 and Counter(tuple(r) for r in store.read_table(spark, path).collect()) == once
+
+
 def test_history_unchanged_edition_changes_nothing(spark, odd):
     files = Landing.from_folder(spark, odd).label_files
     newest = label_ops.newest_edition(files)
