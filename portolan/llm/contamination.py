@@ -2,7 +2,8 @@
 
 Every window of a document that has an item's size is a candidate if it can
 reach the wanted similarity at all, that is, if enough of its 5-word shingles
-occur in the benchmark.  Windows and items get a 64-bit SimHash of their words.
+occur in the benchmark.  A document shorter than an item is one window as a
+whole, and the similarity counts the real lengths of both.  Windows and items get a 64-bit SimHash of their words.
 Its 8 blocks of 8 bits are indexed with all keys at a distance of at most one,
 so every item within 15 bits of a window meets it in some block.  The exact
 similarity of the two shingle multisets then decides.
@@ -65,32 +66,36 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     items = materialize(_with_hashes(items).where(F.size("words") >= SHINGLE).withColumn("length", F.size("shingles")))
     known = items.select(F.explode("shingles").alias("hash")).distinct()
     lengths = sorted(r.length for r in items.select("length").distinct().collect())  # at most as many as an item has words
-    # Two sets of n shingles that are similar enough share at least this part of n.
-    need = 2 * similarity / (1 + similarity)
+    # Two sets that are similar enough share at least this part of their sizes' sum.
+    need = similarity / (1 + similarity)
     if known.count() <= _MAX_BROADCAST:
         known = F.broadcast(known)
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("text"))
     # The outer form: the plain one adds a filter for empty lists, which would compute all hashes a second time.
     hits = _with_hashes(rows.select("row", "text")).select("row", F.posexplode_outer("shingles").alias("at", "hash")).join(known, "hash")
-    hits = hits.groupBy("row").agg(F.array_sort(F.collect_list("at")).alias("hits")).where(F.size("hits") >= math.ceil(need * min(lengths, default=1) - 1e-9))
+    # A shorter document that is similar enough shares at least this part of the item.
+    hits = hits.groupBy("row").agg(F.array_sort(F.collect_list("at")).alias("hits")).where(F.size("hits") >= math.ceil(similarity * min(lengths, default=1) - 1e-9))
     near = _with_hashes(rows.join(small_side(materialize(hits), 100_000), "row")).withColumn("words", F.transform("words", lambda x: F.xxhash64(x)))
     near = materialize(near)
 
     # A window's first hit is the k-th; the window starts there or so few words before it that enough others still fit in.
     # Each window takes its own words along, so that long documents with many windows aren't copied for each of them.
     def windows_of(length: int) -> Column:
-        least = math.ceil(need * length - 1e-9)
+        least = math.ceil(2 * need * length - 1e-9)
         own = F.transform("hits", lambda hit, k: F.struct(
             hit.alias("hit"), F.coalesce(F.get("hits", k - 1) + 1, F.lit(0)).alias("free"), F.get("hits", k + (least - 1)).alias("last")))
         own = F.filter(own, lambda x: x["last"] - x["hit"] < length)
         starts = F.flatten(F.transform(own, lambda x: F.sequence(F.greatest(x["free"], x["last"] - (length - 1)), x["hit"])))
-        return F.transform(F.filter(starts, lambda x: x + length <= F.size("shingles")), lambda x: F.struct(x.alias("start"), F.lit(length).alias("length")))
+        starts = F.filter(starts, lambda x: x + length <= F.size("shingles"))
+        whole = F.when(F.size("hits") >= need * (F.size("shingles") + length) - 1e-9, F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
+        starts = F.when(F.size("shingles") < length, whole).otherwise(starts)
+        return F.transform(starts, lambda x: F.struct(x.alias("start"), F.lit(length).alias("length"), F.least(F.size("shingles"), F.lit(length)).alias("size")))
 
-    part = lambda column, w, more: F.transform(F.sequence(w["start"], w["start"] + w["length"] + (more - 1)), lambda k: F.get(F.col(column), k))
-    starts = near.withColumn("w", F.concat(*[windows_of(n) for n in lengths]) if lengths else F.expr("cast(array() as array<struct<start:int,length:int>>)"))
+    part = lambda column, w, more: F.transform(F.sequence(w["start"], w["start"] + w["size"] + (more - 1)), lambda k: F.get(F.col(column), k))
+    starts = near.withColumn("w", F.concat(*[windows_of(n) for n in lengths]) if lengths else F.expr("cast(array() as array<struct<start:int,length:int,size:int>>)"))
     windows = materialize(starts.select("row", F.inline(F.transform("w", lambda w: F.struct(
-        w["start"].alias("start"), w["length"].alias("length"), part("words", w, SHINGLE - 1).alias("words"), part("shingles", w, 0).alias("shingles"))))))
+        w["start"].alias("start"), w["length"].alias("length"), w["size"].alias("size"), part("words", w, SHINGLE - 1).alias("words"), part("shingles", w, 0).alias("shingles"))))))
     prints = _fingerprints(windows.select("row", "start", "length", F.explode("words").alias("word")), ["row", "start", "length"])
     item_prints = _fingerprints(items.select("item", "length", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word")), ["item", "length"])
 
@@ -101,14 +106,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     close = own.join(index, ["length", "block", "key"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     close = close.select("row", "start", "length", "item").distinct()
 
-    counted = close.join(windows.drop("words"), ["row", "start", "length"]).select("row", "start", "length", "item", F.explode("shingles").alias("hash"))
-    counted = counted.groupBy("row", "start", "length", "item", "hash").agg(F.count("*").alias("n"))
+    counted = close.join(windows.drop("words"), ["row", "start", "length"]).select("row", "start", "length", "size", "item", F.explode("shingles").alias("hash"))
+    counted = counted.groupBy("row", "start", "length", "size", "item", "hash").agg(F.count("*").alias("n"))
     wanted = items.select("item", F.explode("shingles").alias("hash")).groupBy("item", "hash").agg(F.count("*").alias("m"))
-    shared = counted.join(wanted, ["item", "hash"]).groupBy("row", "start", "length", "item").agg(F.sum(F.least("n", "m")).alias("both"))
-    found = shared.withColumn("similarity", F.col("both") / (2 * F.col("length") - F.col("both"))).where(F.col("similarity") >= similarity)
-    best = found.groupBy("row", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"), "length")).alias("best"))
+    shared = counted.join(wanted, ["item", "hash"]).groupBy("row", "start", "length", "size", "item").agg(F.sum(F.least("n", "m")).alias("both"))
+    found = shared.withColumn("similarity", F.col("both") / (F.col("size") + F.col("length") - F.col("both"))).where(F.col("similarity") >= similarity)
+    best = found.groupBy("row", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"), "size")).alias("best"))
     return best.join(near.select("row", "doc_id"), "row").join(items.select("item", "item_id"), "item").select(
-        "row", "doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("first_word"), (F.col("best.length") + SHINGLE - 1).alias("n_words"))
+        "row", "doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("first_word"), (F.col("best.size") + SHINGLE - 1).alias("n_words"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

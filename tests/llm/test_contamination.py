@@ -9,7 +9,7 @@ def shingles(words):
 
 
 def brute_force(documents, items):
-    """(document, item) pairs with a window of the item's size that is similar enough."""
+    """(document, item) pairs with a window of the item's size, or a shorter document as a whole, that is similar enough."""
     found = set()
     for doc, text in documents:
         own = shingles((text or "").lower().split())
@@ -17,9 +17,10 @@ def brute_force(documents, items):
             other = shingles((other or "").lower().split())
             n, wanted = len(other), Counter(other)
             if n and set(own) & set(other):
-                for start in range(len(own) - n + 1):
-                    both = sum((Counter(own[start:start + n]) & wanted).values())
-                    if 5 * both >= 4 * (2 * n - both):
+                for start in range(max(len(own) - n, 0) + 1):
+                    window = own[start:start + n]
+                    both = sum((Counter(window) & wanted).values())
+                    if 5 * both >= 4 * (len(window) + n - both):
                         found.add((doc, item))
                         break
     return found
@@ -41,6 +42,14 @@ def test_as_trying_all_windows(spark, tiny):
     assert got <= expected and len(got) >= 0.98 * len(expected), (expected - got)
 
 
+def test_documents_shorter_than_the_item(spark):
+    item = [f"w{k}" for k in range(39)]
+    documents = [(k, " ".join(item[:39 - k])) for k in range(12)] + [(20 + k, " ".join(item[k:])) for k in range(12)]
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    got = {r.doc_id: (r.similarity, r.first_word, r.n_words) for r in found.collect()}
+    assert got == {start + k: ((35 - k) / 35, 0, 39 - k) for start in (0, 20) for k in range(8)}
+
+
 def test_clean_documents_stay(spark):
     rows = spark.createDataFrame([(1, "a b c d e f g h i j", "x"), (None, None, "y"), (3, "k l m", "z")], "doc_id long, text string, row string")
     items = spark.createDataFrame([(1, "B c d E f g h")], "item_id long, text string")
