@@ -1,6 +1,6 @@
 """Licence detection with ordered signature rules.
 
-A document is searched only for rules whose keyword it holds.  Rules are listed
+A document is searched only for rules whose keywords it holds.  Rules are listed
 by priority: tags, full-text signatures, grants, then plain mentions.  Where
 detections overlap, one that lies inside a longer one is dropped, and of
 detections with the same span the rule listed first stays.  Three base phrases
@@ -28,11 +28,11 @@ _OPEN, _CLOSE = "\x01", "\x02"
 
 class Rule(NamedTuple):
     label: str
-    keyword: str  # in lower case; the document must hold it, white space and hyphens being alike
+    keyword: str  # in lower case, alternatives split by "|"; the document must hold one, white space and hyphens being alike
     pattern: str
     confidence: float
     base: bool = False
-    context: str = ""  # a second keyword
+    context: str = ""  # a second keyword, likewise
 
 
 #: Phrases that are always reported: label and words.
@@ -41,7 +41,7 @@ BASE_PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "g
 #: Opening or telling sentences of licence texts: label, keyword, pattern.
 SIGNATURES = [
     ("mit", "permission is hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"),
-    ("x11", "permission is hereby granted", r"the name of the x consortium shall not be used in advertising"),
+    ("x11", "x consortium", r"the name of the x consortium shall not be used in advertising"),
     ("isc", "permission to use", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"),
     ("0bsd", "permission to use", r"permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted\.\s+the software is provided"),
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -73,12 +73,12 @@ SIGNATURES = [
     ("ofl-1.1", "open font license", r"licensed under the sil open font license, version 1\.1"),
     ("postgresql", "without a written agreement", r"for any purpose, without fee, and without a written agreement is hereby granted"),
     ("proprietary", "all rights reserved", r"(?:confidential|proprietary)[^\n]{0,80}all rights reserved"),
-    ("proprietary", "without permission", r"may not be (?:copied|reproduced|distributed)[^\n]{0,60}without (?:prior )?(?:written )?permission"),
+    ("proprietary", "may not be", r"may not be (?:copied|reproduced|distributed)[^\n]{0,60}without (?:prior )?(?:written )?permission"),
 ]
 
 #: Licence names as people write them: label, keyword, pattern of the name.
 NAMES = [
-    ("mit", "mit", r"mit|expat"), ("x11", "x11", r"x11"), ("isc", "isc", r"isc"), ("0bsd", "0bsd", r"0bsd|zero[- ]clause bsd"),
+    ("mit", "mit|expat", r"mit|expat"), ("x11", "x11", r"x11"), ("isc", "isc", r"isc"), ("0bsd", "0bsd|zero clause bsd", r"0bsd|zero[- ]clause bsd"),
     ("bsd", "bsd", r"bsd"), ("bsd-2-clause", "bsd", r"(?:bsd[- ]2[- ]clause|simplified bsd|freebsd|2[- ]clause bsd)"),
     ("bsd-3-clause", "bsd", r"(?:bsd[- ]3[- ]clause|(?:new|modified|revised) bsd|3[- ]clause bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd[- ]4[- ]clause|original bsd|4[- ]clause bsd)"),
@@ -96,12 +96,12 @@ NAMES = [
     ("eupl-1.2", "eupl", r"eupl[- ]?v?1\.2"), ("cddl", "common development", r"common development and distribution"),
     ("cddl-1.0", "cddl", r"cddl[- ]?v?1(?:\.0)?"), ("cpl-1.0", "common public", r"common public"), ("ipl-1.0", "ibm public", r"ibm public"),
     ("artistic", "artistic", r"artistic"), ("artistic-2.0", "artistic", r"artistic[- ]2(?:\.0)?"), ("perl", "perl", r"same terms as perl"),
-    ("python", "python", r"python software foundation|psf"), ("ruby", "ruby", r"ruby"), ("php", "php", r"php"), ("zlib", "zlib", r"zlib(?:/libpng)?"),
+    ("python", "python software|psf", r"python software foundation|psf"), ("ruby", "ruby", r"ruby"), ("php", "php", r"php"), ("zlib", "zlib", r"zlib(?:/libpng)?"),
     ("libpng", "libpng", r"libpng"), ("bsl-1.0", "boost", r"boost(?: software)?"), ("busl-1.1", "business source", r"business source"),
     ("sspl-1.0", "server side public", r"server side public"), ("elastic-2.0", "elastic", r"elastic"), ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"), ("beerware", "beer", r"beer-?ware"), ("openssl", "openssl", r"openssl"), ("curl", "curl", r"curl"),
     ("ofl-1.1", "open font", r"(?:sil )?open font"), ("ncsa", "ncsa", r"(?:university of illinois/)?ncsa"), ("upl-1.0", "universal permissive", r"universal permissive"),
-    ("afl-3.0", "academic free", r"academic free"), ("osl-3.0", "open software license", r"open software"), ("ms-pl", "microsoft public", r"microsoft public"),
+    ("afl-3.0", "academic free", r"academic free"), ("osl-3.0", "open software", r"open software"), ("ms-pl", "microsoft public", r"microsoft public"),
     ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal"), ("cc0-1.0", "cc0", r"cc0(?:[- ]1\.0)?"), ("cc-by", "attribution", r"(?:creative commons|cc) attribution"),
     ("cc-by-4.0", "cc by", r"cc[- ]by(?:[- ]4\.0)?"), ("cc-by-sa", "sharealike", r"(?:creative commons|cc) attribution[- ]sharealike"),
     ("cc-by-sa-4.0", "cc by", r"cc[- ]by[- ]sa(?:[- ][34]\.0)?"), ("cc-by-nc", "noncommercial", r"(?:creative commons|cc) attribution[- ]noncommercial"),
@@ -111,7 +111,8 @@ NAMES = [
 #: How a name is used, most telling first: pattern around the name, confidence, keyword.
 USES = [
     (r"spdx-license-identifier:\s*(?:{name})(?:-only|-or-later|\+)?", 1.0, "spdx license identifier"),
-    (r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[sc]e)?", 0.9, "under"),
+    (r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[sc]e)?", 0.9,
+     "licensed under|licenced under|released under|distributed under|published under|available under|provided under"),
     (r"(?:subject to|governed by|covered by|see) (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[sc]e", 0.8, "licen"),
     (r"licen[sc]e:?\s+(?:{name})", 0.7, "licen"),
     (r"(?:{name}) licen[sc]e", 0.6, "licen"),
@@ -136,15 +137,19 @@ def detect_licenses(documents: DataFrame, rules: list[Rule] | None = None) -> Da
     confidence among them, 0 without any; ``n_detections``.  Null and empty texts have no detections.
     """
     rules = rules or default_rules()
-    table = F.array(*[F.struct(F.lit(k).alias("rule"), *[F.lit(getattr(r, name).replace("-", " ")).alias(name) for name in ("keyword", "context")], F.lit(r.pattern).alias("pattern")) for k, r in enumerate(rules)])
+    split = lambda words: words.replace("-", " ").split("|")
+    terms = sorted({x for r in rules for x in split(r.keyword) + split(r.context)})
+    table = F.array(*[F.struct(F.lit(k).alias("rule"), F.lit(r.pattern).alias("pattern"), *[
+        F.array(*[F.lit(x) for x in split(getattr(r, name))]).alias(name) for name in ("keyword", "context")]) for k, r in enumerate(rules)])
     of = lambda name: F.element_at(F.array(*[F.lit(getattr(r, name)) for r in rules]), F.col("rule") + 1)
     text = F.regexp_replace(whole_text(), f"[{_OPEN}{_CLOSE}]", " ")
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
     rows = rows.withColumn("n_words", F.regexp_count("text", F.lit(f"{_WORD}++")).cast("long"))
-    gate = F.col("text").rlike(r"(?i)licen[sc]e|permission|permitted|public domain|rights reserved|as-is|advertising|endorse|software|without a written")
-    rows = rows.withColumn("lower", F.when(gate, F.regexp_replace(F.lower("text"), r"[\s-]+", " ")))
-    rows = rows.withColumn("wanted", F.when(gate, F.filter(table, lambda r: F.contains(F.col("lower"), r["keyword"]) & F.contains(F.col("lower"), r["context"])))).drop("lower")
-    rows = rows.select("row", "doc_id", "n_words", F.when(F.col("wanted").isNotNull(), F.col("text")).alias("text"), F.explode_outer("wanted").alias("r"))
+    # Each term is looked up once, however many rules ask for it.  Single blanks stay as they are, which saves most replacements.
+    rows = rows.withColumn("lower", F.regexp_replace(F.lower("text"), r"[\t\n\x0B\f\r-][\s-]*+| [\s-]++", " "))
+    rows = rows.withColumn("held", F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(x)), F.lit(x)) for x in terms]))).drop("lower")
+    rows = rows.withColumn("wanted", F.filter(table, lambda r: F.arrays_overlap(r["keyword"], F.col("held")) & F.arrays_overlap(r["context"], F.col("held")))).drop("held")
+    rows = rows.select("row", "doc_id", "n_words", F.when(F.size("wanted") > 0, F.col("text")).alias("text"), F.explode_outer("wanted").alias("r"))
     marked = F.regexp_replace("text", F.col("r.pattern"), F.lit(f"{_OPEN}$0{_CLOSE}"))
     parts = rows.select("row", "doc_id", "n_words", F.col("r.rule").alias("rule"), F.posexplode_outer(F.split(marked, _OPEN)).alias("place", "part"))
     parts = parts.select(

@@ -39,5 +39,12 @@ def test_longer_detections_stand(spark):
     assert [r.n_detections for r in rows] == [1, 1, 1, 1, 0]
 
 
+def test_every_name_is_searched_for(spark):
+    rows = found(spark, [
+        "This project is released under the GPL.", "Text available under CC BY-SA 4.0", "It was placed in the public\ndomain in 1996.", "Published under Expat",
+        "Provided under the PSF terms", "released under zero-clause BSD", "distributed under the Open Software terms", "It may not be copied without prior written permission"])
+    assert [r.labels for r in rows] == ["gpl", "cc-by-sa-4.0", "public-domain", "mit", "python", "0bsd", "osl-3.0", "proprietary"]
+
+
 def test_empty_table(spark):
     assert detect_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
