@@ -2,7 +2,8 @@ import random
 import re
 
 from portolan.llm.documents import open_table
-from portolan.llm.repeats import without_repeats
+from portolan.llm.repeats import PREFIX, grouped_suffixes, repeated_windows, without_repeats
+from portolan.llm.shingles import run_hashes, word_hashes
 
 
 def brute_force(rows):
@@ -32,5 +33,21 @@ def test_as_reading_one_by_one(spark, tiny):
     assert sorted((-1 if r.doc_id is None else r.doc_id, *tuple(r)[1:]) for r in got) == brute_force(rows)
 
 
+def test_groups_of_a_common_phrase_stay_small(spark):
+    dice = random.Random(3)
+    words = lambda n: " ".join(f"w{dice.randrange(10**6)}" for _ in range(n))
+    # The phrase with the smallest hash stands for all windows around it.
+    phrase = min((words(PREFIX) for _ in range(2000)), key=lambda x: run_hashes(word_hashes(x.encode()), PREFIX)[0])
+    texts = [f"{words(25)} {phrase} {words(25)}" for _ in range(300)]
+    texts += texts[:20]
+    rows = spark.createDataFrame([(k, k, x) for k, x in enumerate(texts)], "row long, doc_id long, text string").repartition(4)
+    groups = {}
+    for r in grouped_suffixes(rows, most=50).where("windows is not null").collect():
+        groups.setdefault(r.prefix, set()).update(r.windows[k:k + 8] for k in range(0, len(r.windows), 8))
+    assert max(len(x) for x in groups.values()) <= 50 * 16
+    places = lambda most: {(r.row, bytes(r.places[k:k + 4])) for r in repeated_windows(rows, most).collect() for k in range(0, len(r.places), 4)}
+    assert len(places(50)) == 20 * 36 and places(50) == places(10**6)
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
