@@ -46,16 +46,18 @@ def test_as_counting_everything(spark, tiny):
 
 def test_a_trie_that_bursts_and_spills_counts_the_same():
     dice = random.Random(1)
-    phrases = [tuple(dice.randrange(6) for _ in range(dice.randrange(2, 5))) for _ in range(5000)]
-    trie, taken = PhraseTrie(burst=3), Counter()
-    for k, phrase in enumerate(phrases):
-        trie.add(phrase)
-        if k % 900 == 0:
-            taken.update(dict(trie.take(100)))
-            assert len(trie) <= 100
-    for phrase, n in trie.take(0):
-        taken[phrase] += n
-    assert taken == Counter(phrases) and len(trie) == 0
+    trie, taken, expected = PhraseTrie(words=4, burst=3), Counter(), Counter()
+    for k in range(3000):
+        first, rests = dice.randrange(6), {sum(dice.randrange(1, 5) << n * 20 for n in range(dice.randrange(3), 3)): dice.randrange(1, 4) for _ in range(3)}
+        trie.add(first, list(rests), list(rests.values()))
+        expected.update({(first, x): n for x, n in rests.items()})
+        if k % 500 == 499:
+            rows = trie.take(100 if k < 2999 else 0)
+            taken.update({(a, b): 0 for a, b, _ in rows.T.tolist()})
+            for a, b, n in rows.T.tolist():
+                taken[a, b] += n
+            assert trie.held <= 100
+    assert taken == expected and trie.held == 0
 
 
 def test_empty_table(spark):
