@@ -40,9 +40,10 @@ def double_to_decimal(c: Column | str, precision: int = 18, scale: int = 0) -> C
 
 
 def text_to_double(c: Column | str) -> Column:
-    """Parse a plain decimal number (surrounding white space allowed); anything else gives NULL."""
+    """Parse a plain decimal number (surrounding white space allowed); anything else, or one too large, gives NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def text_to_int(c: Column | str) -> Column:

@@ -65,9 +65,15 @@ def stable_key(cols: list[str]) -> Column:
     return F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in cols])))
 
 
-def fact_rows(staged: DataFrame) -> DataFrame:
-    """Distinct arrival facts with decoded dates, before the key is added."""
+def fact_rows(staged: DataFrame, identity: str | None = None) -> DataFrame:
+    """Distinct arrival facts with decoded dates, before the key is added.
+
+    ``identity`` names a column for a checksum of the values before dates are decoded.  Two facts are the same only if
+    these agree: day numbers that differ by half a day give one date, yet two facts.
+    """
     distinct = _project(staged, FACT_SOURCE).distinct()
+    if identity:
+        distinct = distinct.withColumn(identity, F.md5(F.to_json(F.struct(*FACT_COLUMNS))))
     return distinct.withColumns(
         {
             "arrival_date": sas_date("arrival_date"),

@@ -13,16 +13,20 @@ into a current-records table, and keeping a dated history of code lists.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from portolan.model import (
     AIRPORTS,
+    ARRIVAL_COLUMNS,
     COUNTRIES,
     IMMIGRANTS,
     IMMIGRATIONS,
+    LANDING_COLUMNS,
     MODES,
     PORTS,
     POPULATION_STATISTICS,
@@ -33,6 +37,7 @@ from portolan.model import (
     VISAS,
     WAREHOUSE_TABLES,
     TableSpec,
+    schema_of,
 )
 from portolan.operators import current as current_ops
 from portolan.operators import labels as label_ops
@@ -41,7 +46,8 @@ from portolan.plans.sql_base import LABELS, with_ctes
 from portolan.plans.tables import Tables
 from portolan.session import new_work_dir
 from portolan.sources import tables as store
-from portolan.sources.landing import Landing, is_data_file, records_of_files
+from portolan.sources.landing import Landing, is_data_file
+from portolan.sources.versions import VersionedTables
 
 LOOKUP_SPECS = {"countries": COUNTRIES, "states": STATES, "ports": PORTS, "visas": VISAS, "modes": MODES}
 
@@ -154,16 +160,13 @@ def refresh_period(spark: SparkSession, staged: DataFrame, path: str, year: int,
 
     Only that partition's files are replaced, also when the month has no rows
     any more; other partitions and their keys stay as stored.  New keys start above the
-    greatest stored key, so they never collide with kept rows.  Running it
-    twice gives the same table.
+    greatest stored key, that of rows without a month included, so they never
+    collide with kept rows.  Running it twice gives the same table.
     """
     rows = staged.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
     stored = store.read_table_or_none(spark, path)
-    base = 0
-    if stored is not None:
-        other = stored.where(~((F.col("year") == year) & (F.col("month") == month)))
-        top = other.agg(F.max("immigration_id")).first()[0]
-        base = 0 if top is None else top + 1
+    top = None if stored is None else stored.agg(F.max("immigration_id")).first()[0]
+    base = 0 if top is None else top + 1
     fact = warehouse.fact_rows(rows).withColumn(
         "immigration_id", F.lit(base).cast("bigint") + F.monotonically_increasing_id()
     )
@@ -172,16 +175,17 @@ def refresh_period(spark: SparkSession, staged: DataFrame, path: str, year: int,
 
 # incremental file ingestion -----------------------------------------------
 
-def pending_files(spark: SparkSession, listing: DataFrame, log_path: str) -> list[tuple[str, object]]:
-    """Data files not yet in the log, in (modified_at, path) order.
+#: Stored with each fact of an incremental load: what tells it from others.
+FACT_IDENTITY = "row_identity"
 
-    Only file names and times come to the driver; row data never does.
-    """
+
+def next_files(spark: SparkSession, listing: DataFrame, log_path: str, most: int) -> DataFrame:
+    """``path, modified_at`` of the first ``most`` data files that the log lacks, by time, then path."""
     manifest = listing.where(is_data_file(F.col("path"))).select("path", "modified_at")
     log = store.read_table_or_none(spark, log_path)
     if log is not None:
         manifest = manifest.join(log.select("path"), "path", "left_anti")
-    return [(r.path, r.modified_at) for r in manifest.orderBy("modified_at", "path").collect()]
+    return manifest.orderBy("modified_at", "path").limit(most)
 
 
 def ingest_files(spark: SparkSession, records: DataFrame, listing: DataFrame, fact_path: str, log_path: str,
@@ -190,50 +194,78 @@ def ingest_files(spark: SparkSession, records: DataFrame, listing: DataFrame, fa
 
     A batch of files is appended to the fact before it enters the log, so a
     stop between the two steps only means the batch is read again on the next
-    run.  The append skips rows the fact already holds for the batch's record
-    ids (NULL equals NULL), so the replayed batch adds nothing twice; the fact
-    stays equal to a full build.  ``stop_after_batches`` ends a run early, as
-    a stopped run would.
+    run.  The append leaves out facts that are stored already; ``row_identity``
+    tells them apart, so the replayed batch adds nothing twice and the fact
+    stays equal to a full build.  The scan is told the names of the batch's
+    files and skips what holds no others.  ``stop_after_batches`` ends a run
+    early, as a stopped run would.
     """
-    pending = pending_files(spark, listing, log_path)
-    batches = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
-    for done, batch in enumerate(batches):
-        if stop_after_batches is not None and done >= stop_after_batches:
+    schema = StructType(IMMIGRATIONS.schema.fields).add(FACT_IDENTITY, "string")
+    for _ in count() if stop_after_batches is None else range(stop_after_batches):
+        batch = [(r.path, r.modified_at) for r in next_files(spark, listing, log_path, files_per_batch).collect()]
+        if not batch:
             return
-        files = spark.createDataFrame([(p, m) for p, m in batch], "path string, modified_at timestamp")
-        batch_records = records_of_files(records, files)
-        staged = staging.stage_landed_arrivals(batch_records, keep_landing=False)
-        new_rows = warehouse.fact_rows(staged)
-        stored = store.read_table_or_none(spark, fact_path)
+        batch_records = records.where(F.col("source_file").isin([path for path, _ in batch]))
+        new_rows = warehouse.fact_rows(staging.stage_landed_arrivals(batch_records, keep_landing=False), FACT_IDENTITY)
         base = 0
-        if stored is not None:
-            ids = new_rows.select("cic_id").distinct()
-            known = stored.join(ids, "cic_id", "left_semi").select(*warehouse.FACT_COLUMNS)
-            new_rows = new_rows.subtract(known)
+        if store.read_table_or_none(spark, fact_path) is not None:
+            stored = spark.read.schema(schema).parquet(fact_path)  # text codes such as 99 stay text
+            new_rows = new_rows.join(stored.select(FACT_IDENTITY), FACT_IDENTITY, "left_anti")
             top = stored.agg(F.max("immigration_id")).first()[0]
             base = 0 if top is None else top + 1
-        keyed = new_rows.withColumn(
-            "immigration_id", F.lit(base).cast("bigint") + F.monotonically_increasing_id()
-        ).select(*IMMIGRATIONS.column_names)
-        keyed = store.materialize(keyed)
-        store.append_rows(keyed, fact_path, IMMIGRATIONS.partition_by)
+        keyed = new_rows.withColumn("immigration_id", F.lit(base).cast("bigint") + F.monotonically_increasing_id())
+        store.append_rows(store.materialize(keyed.select(*schema.names)), fact_path, IMMIGRATIONS.partition_by)
+        files = spark.createDataFrame(batch, "path string, modified_at timestamp")
         counts = batch_records.groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows_read"))
-        log_rows = files.join(counts, "path", "left").select(
-            "path", F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"), "modified_at")
-        store.append_rows(log_rows, log_path)
+        store.append_rows(files.join(counts, "path", "left").select(
+            "path", F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"), "modified_at").coalesce(1), log_path)
+
+
+# temperature refresh -----------------------------------------------------------
+
+def temperature_tables(spark: SparkSession, root: str) -> VersionedTables:
+    """Both temperature tables, stored by year and month and refreshed together."""
+    return VersionedTables(spark, root, PERIOD_COLUMNS, {spec.name: spec.schema for spec in (TEMPERATURES, TEMPERATURE_STATISTICS)})
+
+
+def _temperature_rows(staged: DataFrame) -> dict[str, DataFrame]:
+    return {TEMPERATURES.name: warehouse.dim_temperatures(staged), TEMPERATURE_STATISTICS.name: warehouse.dim_temperature_statistics(staged)}
+
+
+def load_temperatures(tables: VersionedTables, staged: DataFrame) -> None:
+    """Store every month that ``staged`` holds; rows without a date form a part of their own."""
+    tables.replace(_temperature_rows(staged))
+
+
+def refresh_temperatures(tables: VersionedTables, staged: DataFrame, year: int, month: int) -> None:
+    """Rebuild one month of both temperature tables from its readings.
+
+    Both change in one step, and no file of another month is touched.  Without readings the month ends up empty.
+    """
+    tables.replace(_temperature_rows(staged.where((F.col("year") == year) & (F.col("month") == month))), [(year, month)])
 
 
 # current records -------------------------------------------------------------
 
-def upsert_records(spark: SparkSession, path: str, incoming: DataFrame) -> None:
-    """Merge conformed rows (with landing columns) into the current-records table at ``path``.
+def current_table(spark: SparkSession, root: str) -> VersionedTables:
+    """The stored current-records table, in buckets by record id."""
+    columns = [(name, kind) for name, kind in ARRIVAL_COLUMNS + LANDING_COLUMNS if name in current_ops.CURRENT_COLUMNS]
+    return VersionedTables(spark, root, ["bucket"], {"current": schema_of([*columns, ("bucket", "int")])})
 
-    The merged table is materialised in the checkpoint folder before it
-    replaces the stored files it was computed from.
+
+def upsert_records(spark: SparkSession, root: str, incoming: DataFrame, buckets: int = 64) -> None:
+    """Merge conformed rows (with landing columns) into the current-records table below ``root``.
+
+    Only buckets that hold an incoming record id are read and written again, and all of them are published in one step,
+    so a stop at any point leaves the table as it was.  ``buckets`` has to stay the same for one table.
     """
-    stored = store.read_table_or_none(spark, path)
-    merged = current_ops.merge_current(stored, incoming)
-    store.write_table(store.materialize(merged), path)
+    table = current_table(spark, root)
+    bucket = F.pmod(F.xxhash64("cicid"), F.lit(buckets)).cast("int")
+    incoming = store.materialize(current_ops.newest_versions(incoming.select(*current_ops.CURRENT_COLUMNS)))
+    touched = [r.bucket for r in incoming.select(bucket.alias("bucket")).distinct().collect()]
+    if touched:
+        merged = current_ops.merge_current(table.read("current").where(F.col("bucket").isin(touched)), incoming)
+        table.replace({"current": merged.withColumn("bucket", bucket)}, [(x,) for x in touched])
 
 
 # code-list history -----------------------------------------------------------
@@ -332,7 +364,10 @@ def check_schema_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_month_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.month_coverage(spark, built_warehouse(spark, folder, check=False))
+    """Months in the arrival fact; no other table is built."""
+    t, root = _build(spark, folder, "warehouse")
+    _write(warehouse.fact_immigrations(t.arrivals), root, IMMIGRATIONS)
+    return quality.month_coverage(spark, root)
 
 
 def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,9 +395,9 @@ def etl_incremental_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_arrival_records_job(spark: SparkSession, folder: str) -> DataFrame:
     landing = Landing.from_folder(spark, folder)
-    path = store.table_path(new_work_dir(spark, "current"), "arrival_records_current")
-    upsert_records(spark, path, staging.stage_landed_arrivals(landing.arrival_records))
-    return store.read_table(spark, path).select(*current_ops.CURRENT_COLUMNS)
+    root = new_work_dir(spark, "current")
+    upsert_records(spark, root, staging.stage_landed_arrivals(landing.arrival_records))
+    return current_table(spark, root).read("current").select(*current_ops.CURRENT_COLUMNS)
 
 
 def lookup_history_job(spark: SparkSession, folder: str) -> DataFrame:

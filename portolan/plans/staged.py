@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.functions.text import fixed_width
+from portolan.model import IMMIGRATIONS, POPULATION_STATISTICS, POPULATIONS, TableSpec
 from portolan.operators import labels, staging
 from portolan.plans.sql_base import ALL_CTES
 from portolan.plans.tables import Tables
+from portolan.session import new_work_dir
+from portolan.sources import tables as store
 from portolan.sources.landing import Landing
 
 
@@ -68,8 +71,15 @@ def lookup_modes_job(spark: SparkSession, folder: str) -> DataFrame:
     return _t(spark, folder).modes
 
 
+def _stored(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Write a new table, partitioned as declared, and open what is stored."""
+    path = store.table_path(new_work_dir(df.sparkSession, "table"), spec.name)
+    store.write_table(df.select(*spec.column_names), path, spec.partition_by)
+    return store.read_table(df.sparkSession, path, spec).select(*df.columns)
+
+
 def fact_immigrations_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder).fact
+    return _stored(_t(spark, folder).fact, IMMIGRATIONS)
 
 
 def dim_immigrants_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +91,11 @@ def dim_airports_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_populations_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder).populations
+    return _stored(_t(spark, folder).populations, POPULATIONS)
 
 
 def dim_population_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder).population_statistics
+    return _stored(_t(spark, folder).population_statistics, POPULATION_STATISTICS)
 
 
 def dim_temperatures_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,17 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from portolan.model import WAREHOUSE_TABLES
 from portolan.operators import labels as label_ops
-from portolan.operators import quality
+from portolan.operators import current, quality
 from portolan.plans import etl
 from portolan.plans.tables import Tables
 from portolan.session import new_work_dir
 from portolan.sources import tables as store
+from portolan.sources import versions
 from portolan.sources.landing import Landing
 from portolan.operators import staging, warehouse
 from tests.oracle import duck_rows
@@ -154,19 +156,85 @@ def test_upsert_is_order_and_replay_independent(spark, odd):
     landing = Landing.from_folder(spark, odd)
     rows = staging.stage_landed_arrivals(landing.arrival_records)
     files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
-    one = store.table_path(new_work_dir(spark, "test-upsert"), "current")
+    one, two = new_work_dir(spark, "test-upsert"), new_work_dir(spark, "test-upsert")
     etl.upsert_records(spark, one, rows)
-    two = store.table_path(new_work_dir(spark, "test-upsert"), "current")
     for chunk in [files[1::2], files[::2], files[:3]]:
         etl.upsert_records(spark, two, rows.where(F.col("source_file").isin(chunk)))
-    a = Counter(tuple(r) for r in store.read_table(spark, one).collect())
-    b = Counter(tuple(r) for r in store.read_table(spark, two).select(*store.read_table(spark, one).columns).collect())
+    a, b = (Counter(tuple(r) for r in etl.current_table(spark, root).read("current").collect()) for root in (one, two))
     assert a == b
     expected = duck_rows(odd, ALL_CTES + "SELECT count(*), count(DISTINCT cicid) FROM staged_landing WHERE cicid IS NOT NULL")
     total, distinct = expected[1][0]
     assert sum(a.values()) == distinct
 
 
+def test_upsert_writes_touched_buckets_and_survives_a_stop(spark, odd, monkeypatch):
+    rows = staging.stage_landed_arrivals(Landing.from_folder(spark, odd).arrival_records)
+    root = new_work_dir(spark, "test-upsert")
+    etl.upsert_records(spark, root, rows, buckets=8)
+    read = lambda: {r.cicid: r for r in etl.current_table(spark, root).read("current").collect()}
+    before = read()
+    one = rows.where(F.col("cicid") == min(before)).withColumn("received_at", F.expr("timestamp'2030-01-01'")).withColumn("gender", F.lit("Q"))
+    # The run ends after the rows are written, before they are published.
+    with monkeypatch.context() as m:
+        m.setattr(versions.VersionedTables, "_partition", lambda self: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            versions.VersionedTables.replace(etl.current_table(spark, root), {"current": one.select(*current.CURRENT_COLUMNS).withColumn("bucket", F.lit(0))}, [(0,)])
+    assert read() == before
+    etl.upsert_records(spark, root, one, buckets=8)
+    after = read()
+    assert after.pop(min(before)).gender == "Q" and after == {k: r for k, r in before.items() if k != min(before)}
+    newest = max(r.version for r in spark.read.parquet(f"{root}/published").collect())
+    assert spark.read.parquet(f"{root}/published").where(F.col("version") == newest).count() == 1
+
+
+def _files(folder):
+    return {str(x.relative_to(folder)): x.stat().st_mtime_ns for x in Path(folder.removeprefix("file:")).rglob("*.parquet")}
+
+
+def test_temperature_refresh_replaces_one_month_of_both_tables(spark, odd):
+    staged = Tables.from_folder(spark, odd).temperatures.where("year is null or year >= 2011").persist()
+    root = new_work_dir(spark, "test-temperatures")
+    tables = etl.temperature_tables(spark, root)
+    in_month = (F.col("year") == 2013) & (F.col("month") == 9)
+    etl.load_temperatures(tables, staged.withColumn("City", F.when(in_month, F.lit("OLD")).otherwise(F.col("City"))))
+    rows = lambda name: Counter(tuple(r) for r in tables.read(name).collect())
+    full = {"temperatures": warehouse.dim_temperatures(staged), "temperature_statistics": warehouse.dim_temperature_statistics(staged)}
+    expected = {name: Counter(tuple(r) for r in df.collect()) for name, df in full.items()}
+    files = _files(root)
+    assert rows("temperature_statistics") != expected["temperature_statistics"]
+    for _ in range(2):
+        etl.refresh_temperatures(tables, staged, 2013, 9)
+        assert {name: rows(name) for name in expected} == expected
+    assert files.items() <= _files(root).items()
+    added = {x for x in _files(root) if x not in files and not x.startswith("published")}
+    assert added and all("year=2013/month=9/" in x for x in added)
+    etl.refresh_temperatures(tables, staged.where(~in_month), 2013, 9)
+    for name, old in expected.items():
+        assert rows(name) == Counter({r: n for r, n in old.items() if r[1:3] != (2013, 9)})
+
+
+def test_refreshed_keys_stay_unique_with_rows_that_lack_a_month(spark, odd):
+    staged = Tables.from_folder(spark, odd).arrivals
+    staged = staged.withColumn("i94mon", F.when(F.col("cicid") % 2 == 0, F.col("i94mon")))
+    path = store.table_path(new_work_dir(spark, "test-refresh"), "immigrations")
+    etl.write_fact_by_period(staged.where("i94mon is null or i94mon != 6"), path)
+    etl.refresh_period(spark, staged, path, 2016, 6)
+    stored = store.read_table(spark, path)
+    assert stored.select("immigration_id").distinct().count() == stored.count()
+
+
+def test_incremental_ingest_keeps_facts_that_differ_by_half_a_day(spark, odd):
+    landing = Landing.from_folder(spark, odd)
+    one = landing.arrival_records.where(F.col("cicid").isNotNull() & F.col("arrdate").isNotNull()).limit(1)
+    parts = [one.withColumns({"source_file": F.lit(f"{k}.sas7bdat"), "arrdate": F.lit(20600 + k / 2), "i94addr": F.lit(state)}) for k, state in enumerate(["99", "99", "AD"])]
+    records = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    listing = records.select(F.col("source_file").alias("path"), F.lit(1).alias("size_bytes"), F.col("received_at").alias("modified_at"))
+    root = new_work_dir(spark, "test-incremental")
+    for _ in range(2):
+        etl.ingest_files(spark, records, listing, f"{root}/fact", f"{root}/log", files_per_batch=1)
+    assert sorted(r.state_code for r in spark.read.schema(etl.IMMIGRATIONS.schema).parquet(f"{root}/fact").collect()) == ["99", "99", "AD"]
+
+
 def test_history_merge_equals_one_pass_build(spark, odd):
     files = Landing.from_folder(spark, odd).label_files
     path = store.table_path(new_work_dir(spark, "test-history"), "history")
