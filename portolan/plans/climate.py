@@ -8,8 +8,12 @@ series, not by the number of readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from portolan.plans.sql_base import ALL_CTES
 from portolan.plans.tables import Tables
@@ -89,6 +93,33 @@ def impute_missing_temperatures(readings: DataFrame) -> DataFrame:
     )
 
 
+@F.arrow_udf(StringType())
+def plain_name(names: pa.Array) -> pa.Array:
+    """Names in upper case, without accents, with single blanks and none at the ends; for lists of distinct names."""
+    plain = lambda x: "".join(c for c in unicodedata.normalize("NFD", x.upper()) if not unicodedata.combining(c))
+    return pa.array([None if x is None else " ".join(plain(x).split()) for x in names.to_pylist()], pa.string())
+
+
+def match_country_names(names: DataFrame, countries: DataFrame) -> DataFrame:
+    """Link each ``country`` of ``names`` to the codes of the lookup, as ``country, code, label, match``.
+
+    ``exact``: equal but for case, accents and blanks.  A name without such a label may be ``extended`` by one: the label
+    goes on with a blank, a comma or a bracket, as CHINA, PRC does for CHINA, but GUINEA-BISSAU not for GUINEA.  All
+    labels that fit are kept; ``none`` marks a name without any.
+
+    Each label lists the starts that a name may equal, so names are found by equality and not by comparing all pairs.
+    """
+    names = names.select("country").distinct().withColumn("name", plain_name("country"))
+    labels = countries.select("code", F.col("country").alias("label")).withColumn("plain", plain_name("label"))
+    ends = F.filter(F.sequence(F.lit(1), F.length("plain")), lambda k: F.substring("plain", k + 1, F.lit(1)).isin(" ", ",", "("))
+    starts = F.transform(ends, lambda k: F.struct(F.substring("plain", F.lit(1), k).alias("name"), F.lit("extended").alias("match")))
+    keys = labels.where("plain != ''").select("code", "label", F.inline(F.concat(F.array(F.struct(F.col("plain").alias("name"), F.lit("exact").alias("match"))), starts)))
+    found = names.join(F.broadcast(keys), "name", "left")  # a few starts for each entry of the code list
+    exact = F.max(F.col("match") == "exact").over(Window.partitionBy("country"))
+    return found.withColumn("has_exact", F.coalesce(exact, F.lit(False))).where(~F.col("has_exact") | (F.col("match") == "exact")).select(
+        "country", "code", "label", F.coalesce("match", F.lit("none")).alias("match"))
+
+
 # reference SQL (DuckDB) ---------------------------------------------------
 
 COUNTRY_MONTHLY_NORMALS_SQL = ALL_CTES + """
@@ -126,6 +157,20 @@ SELECT m.city, m.country, m.date, n.imputed_temp
 FROM m LEFT JOIN n ON n.city = m.city AND n.country = m.country AND n.month = month(m.date)
 """
 
+_PLAIN_NAME = "trim(regexp_replace(strip_accents(upper({})), '\\s+', ' ', 'g'))"
+MATCH_COUNTRY_NAMES_SQL = ALL_CTES + f"""
+, names AS (SELECT DISTINCT country, {_PLAIN_NAME.format("country")} AS name FROM readings),
+coded AS (SELECT code, country AS label, {_PLAIN_NAME.format("country")} AS plain FROM countries),
+exact AS (SELECT n.country, c.code, c.label, 'exact' AS match FROM names n JOIN coded c ON n.name = c.plain AND n.name <> ''),
+extended AS (
+  SELECT n.country, c.code, c.label, 'extended' AS match FROM names n JOIN coded c
+  ON n.name <> '' AND starts_with(c.plain, n.name) AND substr(c.plain, length(n.name) + 1, 1) IN (' ', ',', '(')
+  WHERE n.country NOT IN (SELECT country FROM exact)
+),
+found AS (SELECT * FROM exact UNION ALL SELECT * FROM extended)
+SELECT * FROM found UNION ALL SELECT country, NULL, NULL, 'none' FROM names WHERE country NOT IN (SELECT country FROM found)
+"""
+
 
 # jobs ----------------------------------------------------------------------
 
@@ -151,3 +196,8 @@ def city_temperature_latest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_missing_temperatures_job(spark: SparkSession, folder: str) -> DataFrame:
     return impute_missing_temperatures(_readings(spark, folder))
+
+
+def match_country_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.from_folder(spark, folder)
+    return match_country_names(t.readings, t.countries)

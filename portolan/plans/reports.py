@@ -130,6 +130,27 @@ def scan_arrival_files(records: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_files(records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Where each row of each landing file went: without an id, repeated, superseded or current.
+
+    A record id is ``current`` in the file of its newest version and ``superseded`` in every other file that has it;
+    further rows of an id in one file are ``repeats``.  Rows are counted by file and id first, and only these counts are
+    compared by id.  Files that are listed but hold no rows, and unlisted ones, are there too.
+    """
+    held = records.select("source_file", double_to_int("cicid").alias("id"), "received_at").groupBy("source_file", "id").agg(
+        F.count("*").alias("n"), F.max("received_at").alias("received_at"))
+    newest = held.where("id is not null").groupBy("id").agg(F.max(F.struct("received_at", "source_file")).alias("newest")).select("id", "newest.source_file")
+    won = newest.groupBy("source_file").agg(F.count("*").alias("current"))
+    files = held.groupBy("source_file").agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("id").isNull(), F.col("n"))).alias("without_id"), F.count("id").alias("ids"))
+    files = files.join(won, "source_file", "left").join(
+        manifest.select(F.col("path").alias("source_file"), F.lit(True).alias("listed")), "source_file", "full")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return files.select(
+        F.col("source_file").alias("path"), F.coalesce("listed", F.lit(False)).alias("listed"), count("rows").alias("rows"),
+        count("without_id").alias("without_id"), (count("rows") - count("without_id") - count("ids")).alias("repeats"),
+        (count("ids") - count("current")).alias("superseded"), count("current").alias("current"))
+
+
 # reference SQL (DuckDB) ---------------------------------------------------
 
 DUPLICATE_RECORDS_SQL = ALL_CTES + f"""
@@ -193,6 +214,19 @@ _DK = " UNION ALL ".join(
 )
 DISTINCT_KEY_COUNTS_SQL = ALL_CTES + f"SELECT column_name, CAST(distinct_values AS BIGINT) AS distinct_values, has_null FROM ({_DK})"
 
+RECONCILE_FILES_SQL = ALL_CTES + f"""
+, held AS (SELECT source_file, received_at, {double_int("cicid")} AS id FROM arrival_records),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC) AS newest,
+                  row_number() OVER (PARTITION BY id, source_file ORDER BY received_at DESC) AS own FROM held),
+marked AS (SELECT *, first_value(source_file) OVER (PARTITION BY id ORDER BY newest) AS winner FROM ranked),
+files AS (SELECT path FROM manifest UNION SELECT source_file FROM arrival_records)
+SELECT path, path IN (SELECT path FROM manifest) AS listed, count(source_file) AS rows,
+       count(*) FILTER (source_file IS NOT NULL AND id IS NULL) AS without_id, count(*) FILTER (id IS NOT NULL AND own > 1) AS repeats,
+       count(*) FILTER (id IS NOT NULL AND own = 1 AND winner <> source_file) AS superseded,
+       count(*) FILTER (id IS NOT NULL AND own = 1 AND winner = source_file) AS current
+FROM files LEFT JOIN marked ON source_file = path GROUP BY path
+"""
+
 
 # jobs ----------------------------------------------------------------------
 
@@ -242,3 +276,8 @@ def infer_column_types_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_key_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_counts(Tables.from_folder(spark, folder).arrivals, KEY_COLUMNS)
+
+
+def reconcile_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    landing = Landing.from_folder(spark, folder)
+    return reconcile_files(landing.arrival_records, file_manifest(landing.arrival_files))

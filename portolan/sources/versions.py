@@ -13,6 +13,7 @@ One writer at a time is assumed.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,21 @@ class VersionedTables:
         if set(frames) != set(self.schemas):
             raise ValueError(f"rows are needed for all of {sorted(self.schemas)}")
         version = f"{1 + max((int(v.split('-')[0]) for v in self._current().values()), default=0):012d}-{uuid.uuid4().hex[:8]}"
-        for name, rows in frames.items():
-            rows.select(*self.schemas[name].names).hint("rebalance", *self.by).write.partitionBy(*self.by).parquet(self._folder(name, version))
+        frames = {name: rows.select(*self.schemas[name].names) for name, rows in frames.items()}
+
+        def write(name: str) -> None:
+            rows = frames[name]
+            if partitions is None:
+                # Many partitions: each task writes neighbouring ones, and a very large one is split by its rows' hashes.
+                rows = rows.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *self.by, F.xxhash64(*rows.columns))
+            else:
+                rows = rows.hint("rebalance", *self.by)
+            rows.write.partitionBy(*self.by).parquet(f"{self.root}/{name}/version={version}")
+
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            list(pool.map(write, frames))
         if partitions is None:
-            held = [self._files(name).where(F.col("version") == version).select(*self.by).distinct() for name in frames]
+            held = [rows.select(*self.by).distinct() for rows in frames.values()]
         else:
             types = StructType([next(iter(self.schemas.values()))[c] for c in self.by])
             held = [self.spark.createDataFrame(partitions, types)]
@@ -60,9 +72,6 @@ class VersionedTables:
         log = found.select(F.lit(version).alias("version"), self._partition().alias("partition")).distinct()
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
 
-    def _folder(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/version={version}"
-
     def _files(self, name: str) -> DataFrame:
         return self.spark.read.schema(StructType(self.schemas[name].fields).add("version", "string")).parquet(f"{self.root}/{name}")
 

@@ -9,6 +9,7 @@ CASES = [
     (C.temperature_coverage_gaps_job, C.TEMPERATURE_COVERAGE_GAPS_SQL),
     (C.city_temperature_latest_job, C.CITY_TEMPERATURE_LATEST_SQL),
     (C.impute_missing_temperatures_job, C.IMPUTE_MISSING_TEMPERATURES_SQL),
+    (C.match_country_names_job, C.MATCH_COUNTRY_NAMES_SQL),
 ]
 
 
@@ -17,3 +18,12 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_labels_that_extend_a_name(spark):
+    names = spark.createDataFrame([(x,) for x in ["CHINA", "GUINEA", " Côte  d'ivoire", "KOREA", "", "  ", "NOWHERE"]], "country string")
+    labels = ["CHINA, PRC", "CHINA (TAIWAN)", "GUINEA-BISSAU", "COTE D'IVOIRE", "COTE D'IVOIRE, NORTH", "KOREAN ISLES", ""]
+    countries = spark.createDataFrame(list(enumerate(labels)), "code int, country string")
+    got = {(r.country, r.code, r.match) for r in C.match_country_names(names, countries).collect()}
+    assert got == {("CHINA", 0, "extended"), ("CHINA", 1, "extended"), ("GUINEA", None, "none"), (" Côte  d'ivoire", 3, "exact"),
+                   ("KOREA", None, "none"), ("", None, "none"), ("  ", None, "none"), ("NOWHERE", None, "none")}

@@ -3,8 +3,12 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 
 from portolan.functions import casts, text
+from portolan.model import DEMOGRAPHIC_COLUMNS
+from portolan.operators import staging
 from portolan.operators import labels as label_ops
 from portolan.operators.warehouse import stable_key
 from portolan.plans import analysis
@@ -31,6 +35,15 @@ def test_lenient_integer_casts(spark):
     assert [r[0] for r in doubles.select(casts.double_to_int("v")).collect()] == [12, -12, None, None, None]
 
 
+def test_numbers_too_large_are_null(spark):
+    df = _one_column(spark, ["1e999", "-1e999", "1e308"], "string")
+    assert [r[0] for r in df.select(casts.text_to_double("v")).collect()] == [None, None, 1e308]
+    raw = df.select(*[(F.lit("7") if c != "median_age" else F.col("v")).alias(c) for c in DEMOGRAPHIC_COLUMNS])
+    assert [r.median_age for r in staging.stage_demographics(raw).collect()] == [None, None, 1e308]
+    with pytest.raises(Exception, match="median_age: not a number"):
+        df.select(casts.strict_text_to_number("v", "median_age", "double", False)).collect()
+
+
 def test_decimal_rounds_half_away_from_zero(spark):
     df = _one_column(spark, [55425565433.5, -2.5, float("nan")], "double")
     assert [r[0] for r in df.select(casts.double_to_decimal("v")).collect()] == \

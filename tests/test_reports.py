@@ -13,6 +13,7 @@ CASES = [
     (R.demographics_conflicts_job, R.DEMOGRAPHICS_CONFLICTS_SQL),
     (R.scan_arrival_files_job, R.SCAN_ARRIVAL_FILES_SQL),
     (R.distinct_key_counts_job, R.DISTINCT_KEY_COUNTS_SQL),
+    (R.reconcile_files_job, R.RECONCILE_FILES_SQL),
     (S.scan_file_manifest_job, S.SCAN_FILE_MANIFEST_SQL),
     (S.stage_arrivals_job, S.STAGE_ARRIVALS_SQL),
     (S.stage_demographics_job, S.STAGE_DEMOGRAPHICS_SQL),
