@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm.documents import open_table, small_side, whole_text
+from portolan.llm.documents import numbered, open_table, small_side, text_rows, whole_text
 from portolan.sources.tables import materialize
 
 SHINGLE = 5
@@ -57,7 +57,12 @@ def _block(value: Column, k: int) -> Column:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``row`` (number of the input row), ``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` of the best window.
+    """Searches all rows; see ``leaks``."""
+    return leaks(text_rows(*numbered(documents, "doc_id", "text")), benchmark, similarity)
+
+
+def leaks(rows: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """For stored rows of ``row``, ``doc_id`` and ``text``: ``row``, ``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` of the best window.
 
     One row for each document and item that it holds.  Null and empty texts, and items of fewer than 5 words, match
     nothing.  Rows that repeat an id are searched one by one; items with the same text are all reported.
@@ -71,7 +76,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     if known.count() <= _MAX_BROADCAST:
         known = F.broadcast(known)
 
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("text"))
     # The outer form: the plain one adds a filter for empty lists, which would compute all hashes a second time.
     hits = _with_hashes(rows.select("row", "text")).select("row", F.posexplode_outer("shingles").alias("at", "hash")).join(known, "hash")
     # A shorter document that is similar enough shares at least this part of the item.
@@ -118,8 +122,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, unchanged."""
-    leaks = find_leaks(documents, benchmark).select(F.col("row").alias("_row")).distinct()
-    return documents.withColumn("_row", F.monotonically_increasing_id()).join(materialize(leaks), "_row", "left_anti").drop("_row")
+    rows, number = numbered(documents)
+    found = materialize(leaks(text_rows(rows, number), benchmark).select(F.col("row").alias(number)).distinct())
+    return rows.join(found, number, "left_anti").select(*[f"`{c}`" for c in documents.columns])
 
 
 def leaks_job(spark: SparkSession, folder: str) -> DataFrame:

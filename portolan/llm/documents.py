@@ -20,10 +20,27 @@ def whole_text(column: str = "text") -> Column:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once into compressed files of the shared work folder; for large steps."""
     path = new_work_dir(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, *columns: str | Column) -> tuple[DataFrame, str]:
+    """``columns`` of ``df`` (or all) with a number for each row, and the name of that column, which no other one has.
+
+    Numbers follow the partitions of the input, which may differ from one job to the next.  So the rows are stored with
+    their numbers, and every later step reads these.
+    """
+    name, taken = "row", {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return stored(df.select(*(columns or ["*"]), F.monotonically_increasing_id().alias(name))), name
+
+
+def text_rows(df: DataFrame, name: str = "row") -> DataFrame:
+    """``row``, ``doc_id`` and the whole ``text`` of rows with a number."""
+    return df.select(F.col(name).alias("row"), F.col("doc_id"), whole_text().alias("text"))
+
+
 def small_side(df: DataFrame, most: int = 500_000) -> DataFrame:
     """A computed ``df`` of few narrow columns for a join: sent to every executor if it has up to ``most`` rows, else shuffled."""
     return F.broadcast(df) if df.count() <= most else df

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
-from portolan.llm.documents import open_table, small_side, stored, whole_text
+from portolan.llm.documents import numbered, open_table, small_side, stored, text_rows
 from portolan.llm.shingles import mix, shingle_set
 from portolan.operators.graph import connected_components
 from portolan.sources.tables import materialize
@@ -107,14 +107,18 @@ def _verified(pairs: DataFrame, rows: DataFrame, one: DataFrame, percent: int) -
 
 
 def with_components(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """``row`` (number of the input row), ``component``, ``doc_id``, ``n_shingles`` and ``component_id``, one row per input row.
+    """Finds the groups of all rows; see ``components``."""
+    return components(text_rows(*numbered(documents, F.col("doc_id").cast("long"), "text")), percent)
+
+
+def components(rows: DataFrame, percent: int = 80) -> DataFrame:
+    """For stored rows of ``row``, ``doc_id`` and ``text``: ``row``, ``component``, ``doc_id``, ``n_shingles`` and ``component_id``, one row per input row.
 
     ``component`` is null for texts without words.
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Texts without words, and null ones, link with
     nothing; null ids are never the smallest unless all are null.
     """
-    spark = documents.sparkSession
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    spark = rows.sparkSession
     found = materialize(rows.select("row", "text").mapInArrow(_classes, "row long, size long, class long, block int, counts binary"))
     classes = found.where("row is not null").select("row", "size", "class")
     parts = found.where("row is null").select("block", "counts").repartition("block").mapInPandas(_added, "block int, counts binary")
@@ -164,10 +168,11 @@ def with_components(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 def one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The first document of each group of near duplicates, by ``doc_id``, and all texts without words; unchanged."""
-    found = materialize(with_components(documents, percent).where("component is not null").select("row", "component", "doc_id"))
+    rows, number = numbered(documents)
+    found = materialize(components(text_rows(rows, number), percent).where("component is not null").select("row", "component", "doc_id"))
     first = found.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("component", F.col("first.row").alias("stays"))
-    gone = found.join(first, "component").where("row != stays").select(F.col("row").alias("_row"))
-    return documents.withColumn("_row", F.monotonically_increasing_id()).join(gone, "_row", "left_anti").drop("_row")
+    gone = found.join(first, "component").where("row != stays").select(F.col("row").alias(number))
+    return rows.join(gone, number, "left_anti").select(*[f"`{c}`" for c in documents.columns])
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

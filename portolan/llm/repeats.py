@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm.documents import open_table, whole_text
+from portolan.llm.documents import numbered, open_table, text_rows
 from portolan.llm.shingles import run_hashes, word_hashes
 from portolan.sources.tables import materialize
 
@@ -161,7 +161,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     Null and empty texts have no words.
     """
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    rows = text_rows(*numbered(documents, F.col("doc_id").cast("long"), "text"))
     places = materialize(repeated_windows(rows)).groupBy("row").agg(F.collect_list("places").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
