@@ -34,7 +34,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
         self.kept_pieces = kept_pieces
         self.known: dict[str, bytes] = {}

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from portolan.llm.documents import open_table, whole_text
+from portolan.llm.documents import open_table, stored, whole_text
 
 #: Cyrillic, Greek and other letters that look like Latin ones, and the letters they stand for.
 _LOOK_ALIKES = ("аеорсухіјѕԁһӏвкмнтɡαοερικνυχτ", "aeopcyxijsdhlbkmhtgaoepiknuxt")
@@ -65,12 +65,13 @@ def _automaton(terms: tuple[tuple[str, float], ...], exceptions: tuple[str, ...]
     return found
 
 
-def toxic_weight(text: str, lexicon: Lexicon) -> float:
+def toxic_weight(text: str, lexicon: Lexicon, automaton=None) -> float:
     """Sum of the weights of all terms, normalised by the length of the text."""
     if not lexicon.terms:
         return 0.0
     folded = fold(text)
-    hits = [(end - size + 1, end, weight) for end, (size, weight) in _automaton(lexicon.terms, lexicon.exceptions).iter(folded)]
+    automaton = automaton or _automaton(lexicon.terms, lexicon.exceptions)
+    hits = [(end - size + 1, end, weight) for end, (size, weight) in automaton.iter(folded)]
     harmless = [(start, end) for start, end, weight in hits if weight is None]
     total = sum(weight for start, end, weight in hits if weight is not None and not (harmless and any(a <= start and end <= b for a, b in harmless)))
     return total / math.log2(64 + folded.count(" "))
@@ -117,7 +118,8 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 40_000, max_terms: int =
 def _weights(lexicon: Lexicon):
     @F.arrow_udf(DoubleType())
     def weights(texts: pa.Array) -> pa.Array:
-        return pa.array([toxic_weight(x.as_py() or "", lexicon) for x in texts], pa.float64())
+        automaton = _automaton(lexicon.terms, lexicon.exceptions) if lexicon.terms else None  # looked up once a batch
+        return pa.array([toxic_weight(x.as_py() or "", lexicon, automaton) for x in texts], pa.float64())
 
     return weights
 
@@ -128,11 +130,25 @@ def toxic_score(text, lexicon: Lexicon):
     return ratio / (1 + ratio)
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, most: int = 40_000) -> DataFrame:
+    """``text`` and ``toxic`` of about ``most`` labelled documents, stored.
+
+    They are chosen from ``labels`` alone, by a hash of the id, so their ids are few enough to be sent to every task and no
+    text is shuffled.  An id with several labels counts as toxic if one of them does.
+    """
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = int(most / max(1, known.count()) * 1_000_000)
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    return stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+
+
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document of the corpus; documents whose id has a checksum divisible by 5 are never learned from."""
+    """Score every document of the corpus; documents whose id has a checksum divisible by 5 are never learned from.
+
+    Repeated rows are scored one by one; columns other than ``doc_id`` and ``text`` play no part.
+    """
     documents, labels = open_table(spark, folder), open_table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    known = labels.where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lexicon = learn_lexicon(documents.select("doc_id", "text").join(known, "doc_id"))
+    lexicon = learn_lexicon(labelled_sample(documents, labels.where(~held_out)))
     scored = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxic_score(whole_text(), lexicon).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))

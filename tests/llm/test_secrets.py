@@ -2,6 +2,7 @@
 
 import base64
 import json
+import time
 
 from portolan.llm.secrets import der_items, secret_report, secret_spans
 
@@ -57,3 +58,9 @@ def test_report_handles_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.n_assign, r.n_hex, r.spans) for r in found) == [
         (0, 1, 0, "assign:0:13"), (1, 0, 0, ""), (1, 0, 0, ""), (2, 1, 0, "assign:1000000:1000013")]
     assert secret_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_long_run_of_token_starts_takes_linear_time():
+    start = time.process_time()
+    assert [kind for _, kind, _ in secret_spans("eyJ" * 350_000)] == []
+    assert time.process_time() - start < 5
