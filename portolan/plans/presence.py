@@ -1,11 +1,11 @@
-"""Who is in the country when: visitors present on each day, and the summary behind a daily dashboard."""
+"""Who is in the country when: visitors on each day, the summary behind a daily dashboard, and departures nobody recorded."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portolan.functions.casts import sas_date
+from portolan.functions.casts import sas_date, text_to_date_mdy
 from portolan.plans.arrivals import stay_days
 from portolan.plans.sql_base import ALL_CTES
 from portolan.plans.sql_base import sas_date as sql_sas_date
@@ -57,6 +57,24 @@ def dashboard_summary(current: DataFrame) -> DataFrame:
                        F.when(F.col("stays") > 0, F.col("days") / F.col("stays")).alias("mean_stay_days"))
 
 
+def missing_departures(current: DataFrame) -> DataFrame:
+    """Records without a departure whose traveller arrived again later, and so must have left by then.
+
+    One admission number is one traveller.  ``left_by``: the traveller's next arrival date; ``next_cicid``: the record
+    that arrived then; ``in_time``: whether that is within the admitted stay, null if its end is not known.
+
+    Arrivals are reduced to one row for each traveller and date first, so the search for the next date never runs over
+    more rows than there are days, even for a number that very many records share.
+    """
+    rows = current.select("cicid", "admnum", sas_date("arrdate").alias("arrival_date"), sas_date("depdate").alias("departure_date"),
+                          text_to_date_mdy("dtaddto").alias("admitted_until")).where("admnum is not null and arrival_date is not null")
+    days = rows.groupBy("admnum", "arrival_date").agg(F.min("cicid").alias("cicid"))
+    order = Window.partitionBy("admnum").orderBy("arrival_date")
+    later = days.select("admnum", "arrival_date", F.lead("arrival_date").over(order).alias("left_by"), F.lead("cicid").over(order).alias("next_cicid"))
+    found = rows.where("departure_date is null").join(later.where("left_by is not null"), ["admnum", "arrival_date"])
+    return found.select("cicid", "arrival_date", "left_by", "next_cicid", "admitted_until", (F.col("left_by") <= F.col("admitted_until")).alias("in_time"))
+
+
 # reference SQL (DuckDB) ---------------------------------------------------
 
 VISITORS_PRESENT_BY_DAY_SQL = ALL_CTES + f"""
@@ -74,6 +92,16 @@ SELECT i94mon AS month, grouping(i94mon) = 1 AS all_months, i94addr AS state_cod
 FROM stays GROUP BY CUBE (i94mon, i94addr, i94visa)
 """
 
+_UNTIL = "CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END"
+MISSING_DEPARTURES_SQL = ALL_CTES + f"""
+, r AS (SELECT cicid, admnum, {sql_sas_date("arrdate")} AS arrival_date, {sql_sas_date("depdate")} AS departure_date,
+               {_UNTIL} AS admitted_until FROM current)
+SELECT a.cicid, a.arrival_date, min(b.arrival_date) AS left_by, arg_min(b.cicid, (b.arrival_date, b.cicid)) AS next_cicid,
+       a.admitted_until, min(b.arrival_date) <= a.admitted_until AS in_time
+FROM r a JOIN r b ON a.admnum = b.admnum AND b.arrival_date > a.arrival_date
+WHERE a.departure_date IS NULL GROUP BY a.cicid, a.arrival_date, a.admitted_until
+"""
+
 
 # jobs ----------------------------------------------------------------------
 
@@ -87,3 +115,7 @@ def dashboard_summary_job(spark: SparkSession, folder: str, path: str | None = N
     current = Tables.from_folder(spark, folder).current_with("i94mon", "i94addr", "i94visa", "arrdate", "depdate")
     store.write_table(dashboard_summary(current), path)
     return store.read_table(spark, path)
+
+
+def missing_departures_job(spark: SparkSession, folder: str) -> DataFrame:
+    return missing_departures(Tables.from_folder(spark, folder).current_with("admnum", "arrdate", "depdate", "dtaddto"))

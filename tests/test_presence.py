@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 CASES = [
     (P.visitors_present_by_day_job, P.VISITORS_PRESENT_BY_DAY_SQL),
     (P.dashboard_summary_job, P.DASHBOARD_SUMMARY_SQL),
+    (P.missing_departures_job, P.MISSING_DEPARTURES_SQL),
 ]
 
 
