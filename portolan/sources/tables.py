@@ -65,6 +65,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def in_sized_tasks(df: DataFrame, rows: int, per_task: int = 20_000) -> DataFrame:
+    """``df``, known to have about ``rows`` rows, in tasks of at least ``per_task``; large tables stay as they are.
+
+    Iterative jobs shrink from round to round, and the shuffle files of hundreds of nearly empty tasks would outweigh their rows.
+    """
+    return df.coalesce(rows // per_task + 1)
+
+
 def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
     """Open a stored table, discovering partitions.
 
