@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm.documents import open_table, whole_text
 from portolan.llm.tokens import encoder
-from portolan.sources.tables import materialize
+from portolan.sources.tables import in_sized_tasks, materialize
 
 #: Rows of one size are ranked in so many parts, so a size that many documents share is no single task.
 _PARTS = 16
@@ -52,20 +52,20 @@ def document_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity:
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def _matched(units: DataFrame, gaps: DataFrame) -> DataFrame:
-    """One sweep over ``units`` (id, size) and ``gaps`` (id, size).
+def _matched(units: DataFrame, gaps: DataFrame, n_rows: int) -> DataFrame:
+    """One sweep over ``units`` (id, size) and ``gaps`` (id, size), together ``n_rows``.
 
     Returns both with ``is_unit`` and ``other``/``other_size``: the partner's id and size, or null.
     """
     rows = gaps.select("id", "size", F.lit(False).alias("is_unit")).unionByName(units.select("id", "size", F.lit(True).alias("is_unit")))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_PARTS)))
+    rows = in_sized_tasks(rows, n_rows).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_PARTS)))
     group = ["size", "is_unit", "part"]
     counts = rows.groupBy(*group).count()  # at most 2 * capacity * _PARTS rows
     before = Window.orderBy(F.desc("size"), "is_unit", "part").rowsBetween(Window.unboundedPreceding, -1)
     signed = F.when(F.col("is_unit"), -F.col("count")).otherwise(F.col("count"))
     starts = counts.select(*group, F.coalesce(F.sum(signed).over(before), F.lit(0)).alias("depth"))
     rank = F.row_number().over(Window.partitionBy(*group).orderBy("id"))
-    deep = rows.withColumn("rank", rank).join(F.broadcast(starts), group).withColumn(
+    deep = in_sized_tasks(rows.withColumn("rank", rank), n_rows).join(F.broadcast(starts), group).withColumn(
         "depth", F.when(F.col("is_unit"), F.col("depth") - F.col("rank") + 1).otherwise(F.col("depth") + F.col("rank")))
     near = Window.partitionBy("depth").orderBy(F.desc("size"), "is_unit")
     partner = lambda c: F.when(F.col("is_unit"), F.when(~F.lag("is_unit").over(near), F.lag(c).over(near))).otherwise(
@@ -96,7 +96,7 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
             more = -(-tokens // capacity)
             gaps = gaps.unionByName(spark.range(opened, opened + more).select("id", F.lit(capacity).cast("long").alias("size")))
             opened += more
-        both = materialize(_matched(units, gaps))
+        both = materialize(in_sized_tasks(_matched(units, gaps, left + opened), left + opened))
         done = both.where("is_unit and other is not null")
         placed.append(done.select(F.col("id").alias("unit"), F.col("other").alias("sequence_id"), F.lit(turn).alias("turn")))
         units = both.where("is_unit and other is null").select("id", "size")
