@@ -120,9 +120,9 @@ def leaks(rows: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> Dat
         "row", "doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("first_word"), (F.col("best.size") + SHINGLE - 1).alias("n_words"))
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
-    rows, number = numbered(documents)
+def without_leaks(documents: DataFrame, benchmark: DataFrame, as_read: bool = False) -> DataFrame:
+    """The documents that hold no benchmark item, unchanged; for ``as_read`` see ``numbered``."""
+    rows, number = numbered(documents, as_read=as_read)
     found = materialize(leaks(text_rows(rows, number), benchmark).select(F.col("row").alias(number)).distinct())
     return rows.join(found, number, "left_anti").select(*[f"`{c}`" for c in documents.columns])
 

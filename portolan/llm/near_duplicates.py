@@ -106,9 +106,9 @@ def _verified(pairs: DataFrame, rows: DataFrame, one: DataFrame, percent: int) -
     return both.where(F.col("both") * 100 >= percent * (F.col("all") - F.col("both"))).select("left", "right")
 
 
-def with_components(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """Finds the groups of all rows; see ``components``."""
-    return components(text_rows(*numbered(documents, F.col("doc_id").cast("long"), "text")), percent)
+def with_components(documents: DataFrame, percent: int = 80, as_read: bool = False) -> DataFrame:
+    """Finds the groups of all rows; see ``components``, and ``numbered`` for ``as_read``."""
+    return components(text_rows(*numbered(documents, F.col("doc_id").cast("long"), "text", as_read=as_read)), percent)
 
 
 def components(rows: DataFrame, percent: int = 80) -> DataFrame:
@@ -166,9 +166,12 @@ def components(rows: DataFrame, percent: int = 80) -> DataFrame:
     return members.join(least, "component", "left").select("row", "component", "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """The first document of each group of near duplicates, by ``doc_id``, and all texts without words; unchanged."""
-    rows, number = numbered(documents)
+def one_of_each(documents: DataFrame, percent: int = 80, as_read: bool = False) -> DataFrame:
+    """The first document of each group of near duplicates, by ``doc_id``, and all texts without words; unchanged.
+
+    For ``as_read`` see ``numbered``.
+    """
+    rows, number = numbered(documents, as_read=as_read)
     found = materialize(components(text_rows(rows, number), percent).where("component is not null").select("row", "component", "doc_id"))
     first = found.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("component", F.col("first.row").alias("stays"))
     gone = found.join(first, "component").where("row != stays").select(F.col("row").alias(number))
@@ -177,4 +180,4 @@ def one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document of the corpus."""
-    return with_components(open_table(spark, folder)).drop("row", "component")
+    return with_components(open_table(spark, folder), as_read=True).drop("row", "component")
