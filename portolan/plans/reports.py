@@ -27,13 +27,16 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     """Record ids on two or more raw rows: rows, landing files, and distinct versions.
 
     A version is a distinct row once ``source_file`` and ``received_at`` are
-    set aside (NULL equals NULL, NaN equals NaN, as in Spark grouping).  Ids
-    are counted first on the id column alone; only rows of repeated ids then
-    take part in the wide distinct-row aggregate, so its shuffle carries the
-    duplicates rather than the whole landing.
+    set aside (NULL equals NULL, NaN equals NaN, as in Spark grouping).  A
+    128-bit checksum stands for a row's values, so no shuffle carries the wide
+    rows.  Ids are counted first on the id column alone; only rows of repeated
+    ids then take part in the distinct counts.
     """
     payload = [c for c in records.columns if c not in ("source_file", "received_at", "cicid")]
-    keyed = records.withColumn("cicid", double_to_int("cicid")).where(F.col("cicid").isNotNull())
+    kinds = dict(records.dtypes)
+    # Adding 0 turns -0.0 into 0.0, its equal.
+    values = [(F.col(f"`{c}`") + F.lit(0).cast(kinds[c]) if kinds[c] in ("double", "float") else F.col(f"`{c}`")).cast("string") for c in payload]
+    keyed = records.select(double_to_int("cicid").alias("cicid"), "source_file", F.unhex(F.md5(F.to_json(F.array(*values)))).alias("version")).where("cicid is not null")
     repeated = keyed.groupBy("cicid").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
     candidates = keyed.join(repeated.select("cicid"), "cicid", "left_semi")
     return (
@@ -41,7 +44,7 @@ def duplicate_records(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("source_file").alias("files"),
-            F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in payload])).alias("versions"),
+            F.count_distinct("version").alias("versions"),
         )
     )
 

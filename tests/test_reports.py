@@ -157,3 +157,15 @@ def test_infer_column_types_by_brute_force(spark, odd):
         rows = df.collect()
         for i, col in enumerate(df.columns):
             assert got[(name, col)] == _python_type([r[i] for r in rows]), (name, col)
+
+
+def test_duplicates_compare_all_values_but_shuffle_only_checksums(spark, capsys):
+    nan = float("nan")
+    rows = [(1.0, "a", None, -0.0), (1.0, "a", None, 0.0), (2.0, "x", "y", nan), (2.0, "x", "y", nan), (2.0, "x", None, nan), (3.0, "a", "b", 1.0), (4.0, None, "z", 1.0), (4.0, "z", None, 1.0)]
+    records = spark.createDataFrame([(*r, f"{k % 2}", None) for k, r in enumerate(rows)], "cicid double, occup string, visapost string, biryear double, source_file string, received_at timestamp")
+    found = R.duplicate_records(records)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2, 1), (2, 3, 2, 2), (4, 2, 2, 2)]
+    capsys.readouterr()
+    found.explain("formatted")
+    steps = [x for x in capsys.readouterr().out.split("\n\n") if "Exchange" in x.split("\n")[0] and "\nInput" in x]
+    assert steps and not any("occup" in x for x in steps)
