@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.casts import sas_date
 from portolan.model import ARRIVAL_COLUMNS
+from portolan.operators.relational import build_side
 from portolan.operators.staging import stage_landed_arrivals
 from portolan.plans.sql_base import LANDED
 from portolan.plans.sql_base import sas_date as sql_sas_date
@@ -29,9 +30,13 @@ def change_log(landed: DataFrame) -> DataFrame:
 
     A record has one version for each file that delivers it, by ``received_at``, then ``source_file``; each is compared
     with the one before.  Values are text, dates as ``yyyy-MM-dd``; null differs from everything but null.  Copies within
-    a file are reduced before versions are compared, so no record has more versions than there are files.
+    a file are reduced before versions are compared, so no record has more versions than there are files.  Only records
+    of two or more files can have changed; they are found by id and file alone, and no other row is shuffled whole.
     """
-    rows = landed.where("cicid is not null").select("cicid", "source_file", "received_at", F.struct(*map(_as_text, LOGGED_COLUMNS)).alias("now"))
+    file = F.xxhash64("source_file")
+    restated = landed.where("cicid is not null").groupBy("cicid").agg(F.min(file).alias("low"), F.max(file).alias("high")).where("low != high").select("cicid")
+    restated, _ = build_side(store.materialize(restated))
+    rows = landed.join(restated, "cicid", "left_semi").select("cicid", "source_file", "received_at", F.struct(*map(_as_text, LOGGED_COLUMNS)).alias("now"))
     versions = rows.groupBy("cicid", "source_file").agg(F.max(F.struct("received_at", "now")).alias("v")).select("cicid", "source_file", "v.*")
     order = Window.partitionBy("cicid").orderBy("received_at", "source_file")
     pairs = versions.withColumn("before", F.lag("now").over(order)).where("before is not null")
