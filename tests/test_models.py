@@ -98,3 +98,18 @@ def test_forecast_beats_last_value_on_held_out_months(spark, odd):
             err += abs(fc.get(port, 0.0) - actual.get(port, 0))
             naive += abs(prev.get(port, 0) - actual.get(port, 0))
     assert err < naive
+
+
+def test_departure_model_computes_current_records_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    names = [c for c in M.CATEGORICAL if c != "age_decade"]
+    current = spark.range(120).select(F.col("id").alias("cicid"), (F.col("id") % 12 + 1).alias("i94mon"), (F.col("id") % 70).alias("i94bir"),
+                                      seen(F.when(F.col("id") % 3 == 0, "M")).alias("matflag"), *[(F.col("id") % 4).alias(c) for c in names])
+    assert M.departure_match_scores(current).count() == 30
+    assert read.value == 120
