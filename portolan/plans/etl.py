@@ -46,7 +46,7 @@ from portolan.plans.sql_base import LABELS, with_ctes
 from portolan.plans.tables import Tables
 from portolan.session import new_work_dir
 from portolan.sources import tables as store
-from portolan.sources.landing import Landing, is_data_file
+from portolan.sources.landing import Landing, is_data_file, records_of_files
 from portolan.sources.versions import VersionedTables
 
 LOOKUP_SPECS = {"countries": COUNTRIES, "states": STATES, "ports": PORTS, "visas": VISAS, "modes": MODES}
@@ -196,16 +196,21 @@ def ingest_files(spark: SparkSession, records: DataFrame, listing: DataFrame, fa
     stop between the two steps only means the batch is read again on the next
     run.  The append leaves out facts that are stored already; ``row_identity``
     tells them apart, so the replayed batch adds nothing twice and the fact
-    stays equal to a full build.  The scan is told the names of the batch's
-    files and skips what holds no others.  ``stop_after_batches`` ends a run
-    early, as a stopped run would.
+    stays equal to a full build.  The scan is told the first and last name of
+    the batch's files and skips what lies outside.  A batch has
+    ``files_per_batch`` files, or as many as the log if that is more: the stored
+    facts are read for each batch, and with batches that grow along they are
+    read about twice in all, however many files land.  ``stop_after_batches``
+    ends a run early, as a stopped run would.
     """
     schema = StructType(IMMIGRATIONS.schema.fields).add(FACT_IDENTITY, "string")
     for _ in count() if stop_after_batches is None else range(stop_after_batches):
-        batch = [(r.path, r.modified_at) for r in next_files(spark, listing, log_path, files_per_batch).collect()]
-        if not batch:
+        log = store.read_table_or_none(spark, log_path)
+        batch = store.materialize(next_files(spark, listing, log_path, max(files_per_batch, log.count() if log is not None else 0)))
+        first, last = batch.agg(F.min("path"), F.max("path")).first()
+        if first is None:
             return
-        batch_records = records.where(F.col("source_file").isin([path for path, _ in batch]))
+        batch_records = records_of_files(records.where(F.col("source_file").between(first, last)), batch)
         new_rows = warehouse.fact_rows(staging.stage_landed_arrivals(batch_records, keep_landing=False), FACT_IDENTITY)
         base = 0
         if store.read_table_or_none(spark, fact_path) is not None:
@@ -214,10 +219,9 @@ def ingest_files(spark: SparkSession, records: DataFrame, listing: DataFrame, fa
             top = stored.agg(F.max("immigration_id")).first()[0]
             base = 0 if top is None else top + 1
         keyed = new_rows.withColumn("immigration_id", F.lit(base).cast("bigint") + F.monotonically_increasing_id())
-        store.append_rows(store.materialize(keyed.select(*schema.names)), fact_path, IMMIGRATIONS.partition_by)
-        files = spark.createDataFrame(batch, "path string, modified_at timestamp")
+        store.append_rows(keyed.select(*schema.names), fact_path, IMMIGRATIONS.partition_by)
         counts = batch_records.groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows_read"))
-        store.append_rows(files.join(counts, "path", "left").select(
+        store.append_rows(batch.join(counts, "path", "left").select(
             "path", F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"), "modified_at").coalesce(1), log_path)
 
 

@@ -284,3 +284,15 @@ def test_profile_schema_lists_stored_columns(spark, built):
             quality.stored_schema(spark, root, spec)
         if spec.partition_by:
             assert stored.columns[-1] == spec.partition_by[0]
+
+
+def test_incremental_ingest_reads_stored_facts_for_few_batches(spark, odd, monkeypatch):
+    one = Landing.from_folder(spark, odd).arrival_records.where("cicid is not null").limit(1)
+    records = one.drop("source_file", "cicid").crossJoin(spark.range(8).select(F.concat("id", F.lit(".sas7bdat")).alias("source_file"), F.col("id").cast("double").alias("cicid")))
+    listing = records.select(F.col("source_file").alias("path"), F.lit(1).alias("size_bytes"), F.col("received_at").alias("modified_at"))
+    batches, next_files = [], etl.next_files
+    monkeypatch.setattr(etl, "next_files", lambda *args: batches.append(args[-1]) or next_files(*args))
+    root = new_work_dir(spark, "test-batches")
+    etl.ingest_files(spark, records, listing, f"{root}/fact", f"{root}/log", files_per_batch=1)
+    assert batches == [1, 1, 2, 4, 8]
+    assert store.read_table(spark, f"{root}/fact").count() == store.read_table(spark, f"{root}/log").count() == 8
