@@ -44,7 +44,7 @@ from portolan.operators import labels as label_ops
 from portolan.operators import quality, staging, warehouse
 from portolan.plans.sql_base import LABELS, with_ctes
 from portolan.plans.tables import Tables
-from portolan.session import new_work_dir
+from portolan.session import new_work_dir, small_reads
 from portolan.sources import tables as store
 from portolan.sources.landing import Landing, is_data_file, records_of_files
 from portolan.sources.versions import VersionedTables
@@ -265,7 +265,8 @@ def upsert_records(spark: SparkSession, root: str, incoming: DataFrame, buckets:
     """
     table = current_table(spark, root)
     bucket = F.pmod(F.xxhash64("cicid"), F.lit(buckets)).cast("int")
-    incoming = store.materialize(current_ops.newest_versions(incoming.select(*current_ops.CURRENT_COLUMNS)))
+    with small_reads(spark):
+        incoming = store.materialize(current_ops.newest_versions(incoming.select(*current_ops.CURRENT_COLUMNS)))
     touched = [r.bucket for r in incoming.select(bucket.alias("bucket")).distinct().collect()]
     if touched:
         merged = current_ops.merge_current(table.read("current").where(F.col("bucket").isin(touched)), incoming)

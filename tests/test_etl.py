@@ -296,3 +296,25 @@ def test_incremental_ingest_reads_stored_facts_for_few_batches(spark, odd, monke
     etl.ingest_files(spark, records, listing, f"{root}/fact", f"{root}/log", files_per_batch=1)
     assert batches == [1, 1, 2, 4, 8]
     assert store.read_table(spark, f"{root}/fact").count() == store.read_table(spark, f"{root}/log").count() == 8
+
+
+def test_upsert_reads_many_files_in_small_tasks(spark, odd, monkeypatch):
+    rows = Landing.from_folder(spark, odd).arrival_records
+    path = f"{new_work_dir(spark, 'test-reads')}/records"
+    rows.limit(1000).repartition(12).write.parquet(path)
+    records, tasks, materialize = spark.read.parquet(path), [], store.materialize
+
+    def counted(df):
+        tasks.append(spark.read.parquet(path).rdd.getNumPartitions())
+        return materialize(df)
+
+    monkeypatch.setattr(store, "materialize", counted)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        etl.upsert_records(spark, new_work_dir(spark, "test-upsert"), staging.stage_landed_arrivals(records), buckets=2)
+        assert spark.read.parquet(path).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert tasks[0] >= 3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
