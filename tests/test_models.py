@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from portolan.operators.graph import min_label_components
 from portolan.plans import models as M
 from portolan.plans.tables import Tables
+from portolan.session import new_work_dir
 
 
 def _union_find(records):
@@ -46,6 +47,26 @@ def test_entity_resolution_matches_union_find(spark, odd):
     assert any(size > 1 for _, size in got.values())
 
 
+def test_entity_resolution_reads_many_files_in_small_tasks(spark, monkeypatch):
+    path = f"{new_work_dir(spark, 'test-reads')}/records"
+    rows = spark.range(24).selectExpr("cast(id as int) as cicid", "cast(id % 20 as decimal(18, 0)) as admnum", "'' as insnum")
+    rows.repartition(12).write.parquet(path)
+    tasks, materialize = [], M.materialize
+
+    def counted(df):
+        tasks.append(spark.read.parquet(path).rdd.getNumPartitions())
+        return materialize(df)
+
+    monkeypatch.setattr(M, "materialize", counted)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        found = {r.cicid: r.traveller_id for r in M.resolve_travellers(spark.read.parquet(path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert tasks[0] >= 3
+    assert found == {k: k % 20 for k in range(24)}
+
+
 def test_components_follow_long_chains(spark):
     n = 40
     nodes = spark.createDataFrame([(i,) for i in range(n)], "node int")
