@@ -9,17 +9,19 @@ pieces gives exactly the ids of the text.
 from __future__ import annotations
 
 import re
+import string
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
-_CUT = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])")
+_CUT = re.compile(r" (?<=[!-~\w] )(?=[!-~\w])")
 _LETTERS, _SIGNS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!-&(-/:-@\[-`{-~]"
 # Words with signs behind them, on one or more lines: their parts are the same for all tokenizers handled here.
 _PLAIN = re.compile(rf"{_LETTERS}{_SIGNS}*(?:\n{_LETTERS}{_SIGNS}*)*")
 _PARTS = re.compile(rf"{_LETTERS}|{_SIGNS}+|\n")
+_WORD, _SIGN_CHARS = re.compile(_LETTERS), string.punctuation.replace("'", "")
 _PROBE = "The Élan thorreou, of.\nAnd (x) it!!\nß"
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as code points from 256 on.
@@ -27,6 +29,18 @@ _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
+class _Known(dict[str, bytes]):
+    """The ids of pieces; those of a new piece are found when it is first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.find(piece)
+        return ids
+
+
 class Encoder:
     """Encodes texts with a tokenizer file, without special tokens; ids are little-endian unsigned 32-bit integers."""
 
@@ -36,7 +50,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.kept_pieces = kept_pieces
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self.piece)
         self.parts: dict[str, bytes] = {}
         pieces = [x for x in _CUT.split(_PROBE)[1:] if _PLAIN.fullmatch(x)]
         expected = self._whole([" " + x for x in pieces])
@@ -61,11 +75,16 @@ class Encoder:
         text = part.replace(" ", "Ġ") if part.isascii() and part != "\n" else part.encode().decode("latin-1").translate(_BYTES)
         return array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        plain = {x for x in pieces if _PLAIN.fullmatch(x)} if self.style else set()
-        self.known.update((x, self._by_part(x, self.style)) for x in plain)
-        odd = list(pieces - plain)
-        self.known.update(zip(odd, self._whole([" " + x for x in odd])))
+    def piece(self, piece: str) -> bytes:
+        """A piece that is not known yet, with the blank before it."""
+        word = piece.rstrip(_SIGN_CHARS)
+        if self.style and (word.isalpha() if word.isascii() else _WORD.fullmatch(word)):
+            # Most new pieces are one word, often with other signs behind it than before.
+            if len(word) < len(piece):
+                signs = piece[len(word):]
+                return self.known[word] + (self.parts[signs] if signs in self.parts else self.parts.setdefault(signs, self._part(signs)))
+            return self._part(" " + word if self.style == "blanks kept" else word.lower())
+        return self._by_part(piece, self.style) if self.style and _PLAIN.fullmatch(piece) else self._whole([" " + piece])[0]
 
     def encode(self, texts: Iterable[str], group_chars: int = 1_000_000) -> Iterator[bytes]:
         """The ids of each text; texts are worked on in groups of about ``group_chars``."""
@@ -84,9 +103,6 @@ class Encoder:
         if len(self.known) > self.kept_pieces:
             self.known.clear()
             self.parts.clear()
-        new = {x for own in pieces for x in own[1:]}.difference(self.known)
-        if new:
-            self._learn(new)
         first = self._whole([own[0] for own in pieces])
         return [start + b"".join(map(self.known.__getitem__, own[1:])) for start, own in zip(first, pieces)]
 

@@ -36,3 +36,12 @@ def test_documents(name, tiny):
 
 def test_plain_pieces_take_the_short_way():
     assert [ENCODERS[name].style for name in FILES] == ["blanks kept", "lower case, no blanks"]
+
+
+def test_a_word_is_encoded_once_whatever_signs_follow():
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokens = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        list(tokens.encode(["a thorreou, an élanre!"]))
+        assert {"thorreou", "élanre"} <= set(tokens.known)
+        texts = ["a thorreou an Élanre? thorreou's thorreou.\nThorreou, слово (x) 12 <b>"]
+        assert list(tokens.encode(texts)) == [np.asarray(tokens.tokenizer.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
