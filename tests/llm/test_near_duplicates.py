@@ -1,6 +1,7 @@
 import random
 import re
 
+from portolan.llm import near_duplicates
 from portolan.llm.documents import open_table
 from portolan.llm.near_duplicates import one_of_each, with_components
 
@@ -50,6 +51,26 @@ def test_as_comparing_all_pairs(spark, tiny):
     assert len({r[2] for r in got}) < len(got) - 40
 
 
+def test_variants_of_one_text_are_not_all_compared(spark, monkeypatch):
+    dice, compared, verified = random.Random(5), [], near_duplicates._verified
+
+    def edited(words, times):
+        places = dice.sample(range(200), times)
+        return [f"v{dice.randrange(10**6)}" if k in places else word for k, word in enumerate(words)]
+
+    text = [f"w{k}" for k in range(200)]
+    variants = [edited(text, 3 + k % 7) for k in range(160)]  # most are just too far from the text and from each other
+    rows = [(k, " ".join(words)) for k, words in enumerate([text, *variants, *[edited(x, 1) for x in variants[::4]]])]
+
+    def counted(pairs, *more):
+        compared.append(pairs.count())
+        return verified(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    assert run(spark, rows) == brute_force(rows)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_empty_table(spark):
     assert run(spark, []) == []
 
