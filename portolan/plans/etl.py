@@ -269,8 +269,8 @@ def upsert_records(spark: SparkSession, root: str, incoming: DataFrame, buckets:
         incoming = store.materialize(current_ops.newest_versions(incoming.select(*current_ops.CURRENT_COLUMNS)))
     touched = [r.bucket for r in incoming.select(bucket.alias("bucket")).distinct().collect()]
     if touched:
-        merged = current_ops.merge_current(table.read("current").where(F.col("bucket").isin(touched)), incoming)
-        table.replace({"current": merged.withColumn("bucket", bucket)}, [(x,) for x in touched])
+        merged = current_ops.merge_current(table.read("current").where(F.col("bucket").isin(touched)), incoming, bucket)
+        table.replace({"current": merged}, [(x,) for x in touched], arranged=True)
 
 
 # code-list history -----------------------------------------------------------

@@ -39,11 +39,12 @@ class VersionedTables:
         log = read_table_or_none(self.spark, f"{self.root}/published")
         return {} if log is None else {r.partition: r.version for r in log.groupBy("partition").agg(F.max("version").alias("version")).collect()}
 
-    def replace(self, frames: dict[str, DataFrame], partitions: list[tuple] | None = None) -> None:
+    def replace(self, frames: dict[str, DataFrame], partitions: list[tuple] | None = None, arranged: bool = False) -> None:
         """Replace ``partitions`` of the tables in ``frames``, all in one step.
 
         Frames hold rows of these partitions only; one without rows leaves its partition empty.  Without ``partitions``,
         those that the frames hold are replaced.  All tables have to be given, since they share their versions.
+        Rows of given ``partitions`` that are ``arranged``, those of a partition lying in few tasks, are written without a shuffle.
         """
         if set(frames) != set(self.schemas):
             raise ValueError(f"rows are needed for all of {sorted(self.schemas)}")
@@ -55,7 +56,7 @@ class VersionedTables:
             if partitions is None:
                 # Many partitions: each task writes neighbouring ones, and a very large one is split by its rows' hashes.
                 rows = rows.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *self.by, F.xxhash64(*rows.columns))
-            else:
+            elif not arranged:
                 rows = rows.hint("rebalance", *self.by)
             rows.write.partitionBy(*self.by).parquet(f"{self.root}/{name}/version={version}")
 

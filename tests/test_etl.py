@@ -2,6 +2,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from portolan.model import WAREHOUSE_TABLES
@@ -187,6 +188,28 @@ def test_upsert_writes_touched_buckets_and_survives_a_stop(spark, odd, monkeypat
     assert spark.read.parquet(f"{root}/published").where(F.col("version") == newest).count() == 1
 
 
+def test_upsert_shuffles_stored_rows_once(spark, odd, monkeypatch):
+    first = staging.stage_landed_arrivals(Landing.from_folder(spark, odd).arrival_records).where("cicid is not null").dropDuplicates(["cicid"]).limit(200).persist()
+    root = new_work_dir(spark, "test-upsert")
+    etl.upsert_records(spark, root, first, buckets=4)
+    stored = {r.cicid: r for r in etl.current_table(spark, root).read("current").collect()}
+    newer = first.where(F.col("cicid").isin(sorted(stored)[:50])).withColumns({"received_at": F.expr("timestamp'2030-01-01'"), "gender": F.lit("Q")})
+    older = first.withColumns({"received_at": F.lit(None).cast("timestamp"), "gender": F.lit("R")})
+    no_id = newer.withColumn("cicid", F.lit(None).cast("int"))
+    shuffles, parquet = {}, DataFrameWriter.parquet
+
+    def written(self, path):
+        shuffles[path.split("/version=")[0]] = self._df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+        parquet(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    etl.upsert_records(spark, root, newer.unionByName(newer).unionByName(older).unionByName(no_id), buckets=4)
+    assert shuffles[f"{root}/current"] == 1
+    merged = etl.current_table(spark, root).read("current").collect()
+    assert len(merged) == len(stored) == 200
+    assert all(r.gender == "Q" if r.cicid in sorted(stored)[:50] else r == stored[r.cicid] for r in merged)
+
+
 def _files(folder):
     return {str(x.relative_to(folder)): x.stat().st_mtime_ns for x in Path(folder.removeprefix("file:")).rglob("*.parquet")}
 
