Licence scan (op1_license_scan): names are looked up only beside a context

Symptom: nearly all of the scan's CPU goes into its first stage, also for documents that mention no licence.
Evidence: every text was searched for each of 92 terms. 66 of them matter only, or can only occur, beside words such as "licen" or "released under", which 3 % of 51,282 documents hold.
Fix: 26 terms are looked up first, the other 66 only in documents where a context occurs. The rules and what they find stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 582 -> 424 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4381 -> 2512 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 103 -> 60 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 280 -> 261 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -138,7 +138,11 @@ def detect_licenses(documents: DataFrame, rules: list[Rule] | None = None) -> Da
     """
     rules = rules or default_rules()
     split = lambda words: words.replace("-", " ").split("|")
-    terms = sorted({x for r in rules for x in split(r.keyword) + split(r.context)})
+    terms = {x for r in rules for x in split(r.keyword) + split(r.context)}
+    contexts = {x for r in rules for x in split(r.context)} - {""}
+    alone = {x for r in rules if not r.context for x in split(r.keyword)}
+    # In most documents no context occurs.  Then terms that matter only beside one, or have one inside, need not be looked up.
+    first = {x for x in contexts | alone | {""} if not any(c in x and c != x for c in contexts)}
     table = F.array(*[F.struct(F.lit(k).alias("rule"), F.lit(r.pattern).alias("pattern"), *[
         F.array(*[F.lit(x) for x in split(getattr(r, name))]).alias(name) for name in ("keyword", "context")]) for k, r in enumerate(rules)])
     of = lambda name: F.element_at(F.array(*[F.lit(getattr(r, name)) for r in rules]), F.col("rule") + 1)
@@ -147,7 +151,11 @@ def detect_licenses(documents: DataFrame, rules: list[Rule] | None = None) -> Da
     rows = rows.withColumn("n_words", F.regexp_count("text", F.lit(f"{_WORD}++")).cast("long"))
     # Each term is looked up once, however many rules ask for it.  Single blanks stay as they are, which saves most replacements.
     rows = rows.withColumn("lower", F.regexp_replace(F.lower("text"), r"[\t\n\x0B\f\r-][\s-]*+| [\s-]++", " "))
-    rows = rows.withColumn("held", F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(x)), F.lit(x)) for x in terms]))).drop("lower")
+    strings = lambda items: F.array(*items).cast("array<string>")
+    held = lambda words: F.array_compact(strings([F.when(F.contains("lower", F.lit(x)), F.lit(x)) for x in sorted(words)]))
+    rows = rows.withColumn("held", held(first))
+    in_context = F.arrays_overlap("held", strings([F.lit(x) for x in sorted(contexts)]))
+    rows = rows.withColumn("held", F.when(in_context, F.concat("held", held(terms - first))).otherwise(F.col("held"))).drop("lower")
     rows = rows.withColumn("wanted", F.filter(table, lambda r: F.arrays_overlap(r["keyword"], F.col("held")) & F.arrays_overlap(r["context"], F.col("held")))).drop("held")
     rows = rows.select("row", "doc_id", "n_words", F.when(F.size("wanted") > 0, F.col("text")).alias("text"), F.explode_outer("wanted").alias("r"))
     marked = F.regexp_replace("text", F.col("r.pattern"), F.lit(f"{_OPEN}$0{_CLOSE}"))

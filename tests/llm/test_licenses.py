@@ -1,6 +1,6 @@
 import re
 
-from portolan.llm.licenses import BASE_PHRASES, default_rules, detect_licenses
+from portolan.llm.licenses import BASE_PHRASES, Rule, default_rules, detect_licenses
 from portolan.llm.documents import open_table
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -46,5 +46,21 @@ def test_every_name_is_searched_for(spark):
     assert [r.labels for r in rows] == ["gpl", "cc-by-sa-4.0", "public-domain", "mit", "python", "0bsd", "osl-3.0", "proprietary"]
 
 
+def test_names_are_looked_up_only_beside_a_context(spark, capsys):
+    texts = ["SPDX-License-Identifier:\nzlib", "Available\tunder the GPL", "zlib, GPL and Ruby", "CC0: dedicated to the public domain under CC0", "GNU general-public license", "-", "", None]
+    rows = detect_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    rows.explain()
+    lookups = [x for x in capsys.readouterr().out.splitlines() if "Contains(lower" in x and ", 0bsd)" in x]
+    assert lookups and all("CASE WHEN arrays_overlap(held" in x for x in lookups)
+    assert [r.labels for r in sorted(rows.collect())] == ["zlib", "gpl", "", "cc0-1.0", "gpl", "", "", ""]
+
+
+def test_rules_without_contexts_or_keywords(spark):
+    texts = spark.createDataFrame([(0, "one two"), (1, "two"), (2, None)], "doc_id long, text string")
+    labels = lambda *rules: [r.labels for r in sorted(detect_licenses(texts, list(rules)).collect())]
+    assert labels(Rule("a", "one", "one", 0.5), Rule("b", "", "two", 0.5)) == ["a,b", "b", ""]
+    assert labels(Rule("c", "two", "two", 0.5, context="one"), Rule("d", "", "two", 0.4, context="none|one")) == ["c", "", ""]
+
+
 def test_empty_table(spark):
     assert detect_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
