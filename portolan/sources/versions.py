@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from portolan.session import few_writers
 from portolan.sources.tables import read_table_or_none
 
 _LOG = "version string, partition string"
@@ -55,12 +57,12 @@ class VersionedTables:
             rows = frames[name]
             if partitions is None:
                 # Many partitions: each task writes neighbouring ones, and a very large one is split by its rows' hashes.
-                rows = rows.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *self.by, F.xxhash64(*rows.columns))
+                rows = rows.repartitionByRange(*self.by, F.xxhash64(*rows.columns))
             elif not arranged:
                 rows = rows.hint("rebalance", *self.by)
             rows.write.partitionBy(*self.by).parquet(f"{self.root}/{name}/version={version}")
 
-        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        with few_writers(self.spark) if partitions is None else nullcontext(), ThreadPoolExecutor(max_workers=len(frames)) as pool:
             list(pool.map(write, frames))
         if partitions is None:
             held = [rows.select(*self.by).distinct() for rows in frames.values()]

@@ -236,6 +236,26 @@ def test_temperature_refresh_replaces_one_month_of_both_tables(spark, odd):
         assert rows(name) == Counter({r: n for r, n in old.items() if r[1:3] != (2013, 9)})
 
 
+def test_first_load_of_many_months_takes_few_tasks(spark):
+    months = spark.range(120).select(F.expr("add_months(date'2001-01-01', int(id))").alias("dt"), F.lit(1.5).alias("AverageTemperature"))
+    staged = months.unionByName(months.limit(1).withColumn("dt", F.lit(None).cast("date"))).withColumns({
+        "year": F.year("dt"), "month": F.month("dt"), "AverageTemperatureUncertainty": F.lit(None).cast("double"),
+        **{c: F.lit("X") for c in ("City", "Country", "Latitude", "Longitude")}})
+    root, names = new_work_dir(spark, "test-temperatures"), ["shuffle.partitions", "adaptive.advisoryPartitionSizeInBytes"]
+    tables = etl.temperature_tables(spark, root)
+    before = [spark.conf.get(f"spark.sql.{x}") for x in names]
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        etl.load_temperatures(tables, staged)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+    assert [spark.conf.get(f"spark.sql.{x}") for x in names] == before
+    for name in ("temperatures", "temperature_statistics"):
+        assert tables.read(name).count() == 121
+        writers = {Path(x).name.split("-")[1] for x in _files(root) if x.startswith(f"{name}/")}
+        assert 1 < len(writers) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_refreshed_keys_stay_unique_with_rows_that_lack_a_month(spark, odd):
     staged = Tables.from_folder(spark, odd).arrivals
     staged = staged.withColumn("i94mon", F.when(F.col("cicid") % 2 == 0, F.col("i94mon")))
